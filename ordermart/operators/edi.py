@@ -31,7 +31,10 @@ READ_PREFIXES = {
     "PRI+AAA:": "price",
 }
 
-_ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 class UnreadableValueError(ValueError):
@@ -112,8 +115,8 @@ def _lines(segs: Column) -> Column:
             m["ordinal"].alias("ordinal"),
             F.when(number.rlike("^[0-9]+$"), number.try_cast("int")).otherwise(m["ordinal"]).alias("LineNo"),
             F.split_part(_element(m["seg"], 3), F.lit(":"), F.lit(1)).alias("SKU"),
-            F.coalesce(quantity, _ZERO).alias("Quantity"),
-            F.coalesce(price, _ZERO).alias("UnitPrice"),
+            F.coalesce(quantity, _zero()).alias("Quantity"),
+            F.coalesce(price, _zero()).alias("UnitPrice"),
             F.coalesce(m["bad"], overflow).alias("bad"),
         )
 

@@ -99,11 +99,24 @@ STG_PRODUCT = TableSpec(
     keys=(("SKU",),),
 )
 
+# Staged rows appended by the extraction stream keep their file and line ordinal.
+STG_ORDER_HEADER_STREAM = TableSpec(
+    "OrderHeaderStream",
+    (Column("file", S),) + STG_ORDER_HEADER.columns,
+)
+
+STG_ORDER_LINE_STREAM = TableSpec(
+    "OrderLineStream",
+    (Column("file", S), Column("ordinal", I)) + STG_ORDER_LINE.columns,
+)
+
 STAGING = {
     "OrderHeader": STG_ORDER_HEADER,
     "OrderLine": STG_ORDER_LINE,
     "Customer": STG_CUSTOMER,
     "Product": STG_PRODUCT,
+    "OrderHeaderStream": STG_ORDER_HEADER_STREAM,
+    "OrderLineStream": STG_ORDER_LINE_STREAM,
 }
 
 CUSTOMER = TableSpec(
