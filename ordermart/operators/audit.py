@@ -43,3 +43,20 @@ def run_audit(events: DataFrame) -> DataFrame:
     Message.  Event order in the input does not matter.
     """
     return finish_columns(events.groupBy("RunID").agg(*run_log_aggregates()))
+
+
+# Reference SQL for DuckDB over the run events registered as etl_run_events.
+ETL_RUN_LOG_SQL = """
+WITH e AS (SELECT DISTINCT * FROM etl_run_events),
+starts AS (SELECT RunID, MIN(EventTime) AS StartedAt FROM e WHERE Status = 'STARTED' GROUP BY RunID),
+finishes AS (
+  SELECT RunID, EventTime, Status, Message,
+         ROW_NUMBER() OVER (PARTITION BY RunID ORDER BY EventTime DESC, CASE WHEN Status = 'FAILED' THEN 0 ELSE 1 END) AS rn
+  FROM e WHERE Status IN ('SUCCESS', 'FAILED')
+),
+runs AS (SELECT DISTINCT RunID FROM e)
+SELECT r.RunID, s.StartedAt, f.EventTime AS FinishedAt, COALESCE(f.Status, 'STARTED') AS Status, f.Message
+FROM runs r
+LEFT JOIN starts s ON s.RunID = r.RunID
+LEFT JOIN finishes f ON f.RunID = r.RunID AND f.rn = 1
+"""

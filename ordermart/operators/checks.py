@@ -153,3 +153,19 @@ def staging_problems(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
     both = per_row.unionByName(duplicate_keys(raw, spec))
     return both.select(F.lit(spec.name).alias("table"), "key", "column", "rule", "value", "rows")
+
+
+# Reference SQL for DuckDB over the warehouse tables registered under their names.
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'buyer' AS "constraint", o.OrderID AS child_id, o.BuyerID AS missing FROM dw_order o
+WHERE o.BuyerID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dw_customer c WHERE c.CustomerID = o.BuyerID)
+UNION ALL
+SELECT 'supplier', o.OrderID, o.SupplierID FROM dw_order o
+WHERE o.SupplierID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dw_customer c WHERE c.CustomerID = o.SupplierID)
+UNION ALL
+SELECT 'order', l.OrderLineID, l.OrderID FROM dw_order_line l
+WHERE l.OrderID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dw_order o WHERE o.OrderID = l.OrderID)
+UNION ALL
+SELECT 'product', l.OrderLineID, l.ProductID FROM dw_order_line l
+WHERE l.ProductID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dw_product p WHERE p.ProductID = l.ProductID)
+"""

@@ -78,3 +78,11 @@ def apply_defaults(df: DataFrame, columns: list[str], as_of) -> DataFrame:
     present = set(df.columns)
     added = {c: _DEFAULTS[c](as_of) for c in columns if c not in present}
     return df.withColumns(added) if added else df
+
+
+# Reference SQL for DuckDB over the party master feed registered as party_master.
+CONFORM_PARTY_MASTER_SQL = """
+SELECT NULLIF(CustomerCode, '') AS CustomerCode, NULLIF(CustomerName, '') AS CustomerName,
+       NULLIF(City, '') AS City, NULLIF(Country, '') AS Country
+FROM party_master
+"""

@@ -126,3 +126,22 @@ def register_views(customers: DataFrame, products: DataFrame, orders: DataFrame,
     dim_customer(customers).createOrReplaceTempView("vDimCustomer")
     dim_product(products).createOrReplaceTempView("vDimProduct")
     fact_sales(orders, order_lines).createOrReplaceTempView("vFactSales")
+
+
+# Reference SQL for DuckDB over the warehouse tables registered under their names.
+ORDER_LINE_NET_AMOUNT_SQL = """
+SELECT OrderLineID,
+       CAST(ROUND(CAST(Quantity AS DECIMAL(19,4)) * CAST(COALESCE(UnitPrice, 0) AS DECIMAL(19,4)), 2)
+            AS DECIMAL(32,2)) AS NetAmount
+FROM dw_order_line
+"""
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT o.OrderID, o.ExternalOrderNo, o.OrderDate, o.BuyerID
+FROM dw_order o
+WHERE NOT EXISTS (SELECT 1 FROM dw_order_line l WHERE l.OrderID = o.OrderID)
+"""
+
+DIM_CUSTOMER_SQL = "SELECT CustomerID, CustomerCode, CustomerName, City, Country FROM dw_customer"
+
+DIM_PRODUCT_SQL = "SELECT ProductID, SKU, ProductName, UoM, ListPrice FROM dw_product"

@@ -231,3 +231,18 @@ def edi_unique_keys(parsed: DataFrame) -> DataFrame:
     )
     lines = check_unique(ln, ["ExternalOrderNo", "LineNo"]).select(F.lit("line").alias("kind"), "ExternalOrderNo", "LineNo", "rows")
     return orders.unionByName(lines)
+
+
+# Reference SQL for DuckDB over the flat files registered under their table names.
+ORPHAN_FLAT_LINES_SQL = """
+SELECT l.ExternalOrderNo, l.LineNo, l.SKU, l.Quantity, l.UnitPrice, COUNT(*) AS rows
+FROM flat_order_lines l
+WHERE NOT EXISTS (
+  SELECT 1 FROM flat_order_headers h WHERE h.ExternalOrderNo = l.ExternalOrderNo AND h.ExternalOrderNo <> ''
+)
+GROUP BY l.ExternalOrderNo, l.LineNo, l.SKU, l.Quantity, l.UnitPrice
+"""
+
+STAGED_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM flat_order_headers) AS RowsInHeader, (SELECT COUNT(*) FROM flat_order_lines) AS RowsInLine
+"""
