@@ -346,8 +346,9 @@ def customer_upsert_batch_job(spark, folder, as_of=AS_OF):
     wh = seeded_warehouse(spark, folder)
     calls = read_table(spark, folder, "customer_upserts")
 
-    def work(run_id):
-        wh.replace("Customer", dimensions.upsert_customers(wh.read("Customer"), calls, as_of))
+    def work(run):
+        staged = wh.stage("Customer", dimensions.upsert_customers(wh.read("Customer"), calls, as_of))
+        wh.commit([("Customer", "replace", staged), run.success_entry()])
 
     audited(wh, as_of, schemas.MESSAGE_CUSTOMER, work)
     return wh.read("Customer")
@@ -359,8 +360,9 @@ def product_upsert_batch_job(spark, folder, as_of=AS_OF):
     wh = seeded_warehouse(spark, folder)
     calls = read_table(spark, folder, "product_upserts")
 
-    def work(run_id):
-        wh.replace("Product", dimensions.upsert_products(wh.read("Product"), calls, as_of))
+    def work(run):
+        staged = wh.stage("Product", dimensions.upsert_products(wh.read("Product"), calls, as_of))
+        wh.commit([("Product", "replace", staged), run.success_entry()])
 
     audited(wh, as_of, schemas.MESSAGE_PRODUCT, work)
     return wh.read("Product")

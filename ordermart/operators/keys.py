@@ -17,13 +17,32 @@ from pyspark.sql import functions as F
 from ordermart.session import checkpoint_root
 
 
+DEFAULT_SMALL_ROWS = 50_000
+
+
+def small_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("ordermart.keys.smallRows", None)
+    return int(conf) if conf else DEFAULT_SMALL_ROWS
+
+
 def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> DataFrame:
     """``new`` with ``id_col`` = ``start`` + rank (1, 2, ...) of ``keys`` in binary order.
 
-    Keys are expected to be unique (callers check this first).
+    The new rows are checkpointed first, so counting and ranking them never
+    recompute the plan that produced them.  Keys are expected to be unique
+    (callers check this first).  A set of new
+    rows counted at or below ``ordermart.keys.smallRows`` (default 50,000) is
+    ranked by one window in a single task, which its measured size makes
+    cheap; larger sets take the distributed path below.  With unique keys both
+    give the same ids, recomputable at any time.
     """
     spark = new.sparkSession
     checkpoint_root(spark)
+    new = new.checkpoint(eager=True)
+    limit = small_limit(new)
+    if new.limit(limit + 1).count() <= limit:
+        rank = F.row_number().over(Window.orderBy(*keys))
+        return new.withColumn(id_col, (F.lit(start).cast("bigint") + rank).cast("bigint"))
     ordered = new.orderBy(*keys)
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()

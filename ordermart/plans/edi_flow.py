@@ -102,7 +102,8 @@ def edi_to_warehouse(
     """
     wh.init()
     parsed = parse_batch(messages, strict=True)
-    result = load_incremental(wh, staging_from_parsed(parsed, masters, given), as_of, interrupt_after=interrupt_after)
+    staged = staging_from_parsed(parsed, masters, given)
+    result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=masters == "given")
     expose_views(wh)
     return result
 
@@ -177,7 +178,8 @@ def edi_to_warehouse_quarantine(
     problems = order_problems(parsed).checkpoint(eager=True)
     aside = problems.select("ExternalOrderNo").distinct()
     remaining = parsed.join(maybe_broadcast(aside), "ExternalOrderNo", "left_anti")
-    result = load_incremental(wh, staging_from_parsed(remaining), as_of, interrupt_after=interrupt_after)
+    staged = staging_from_parsed(remaining)
+    result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=False)
     wh.append(
         "Quarantine",
         problems.select(

@@ -76,27 +76,46 @@ class LoadInterrupted(RuntimeError):
     """Stands for the job being stopped after a given write (no finish event is logged)."""
 
 
+def _event_row(wh: Warehouse, run_id: int, at: dt.datetime, status: str, message: str | None) -> DataFrame:
+    return wh.spark.createDataFrame([(run_id, at, status, message)], schemas.RUN_EVENT.schema)
+
+
 def _event(wh: Warehouse, run_id: int, at: dt.datetime, status: str, message: str | None) -> None:
-    row = wh.spark.createDataFrame([(run_id, at, status, message)], schemas.RUN_EVENT.schema)
-    wh.append("RunEvent", row)
+    wh.append("RunEvent", _event_row(wh, run_id, at, status, message))
+
+
+class Run:
+    """One audited run; ``finish`` stages the success event to commit with the last write."""
+
+    def __init__(self, wh: Warehouse, run_id: int, as_of: dt.datetime, success_message: str):
+        self.wh, self.run_id, self.as_of, self.message = wh, run_id, as_of, success_message
+        self.finished = False
+
+    def success_entry(self) -> tuple[str, str, str]:
+        """Stage the SUCCESS event; the caller commits it together with its last write."""
+        self.finished = True
+        path = self.wh.stage("RunEvent", _event_row(self.wh, self.run_id, self.as_of, "SUCCESS", self.message))
+        return ("RunEvent", "append", path)
 
 
 def audited(wh: Warehouse, as_of: dt.datetime, success_message: str, work, run_id: int | None = None):
-    """Run ``work(run_id)`` as one audited run: STARTED, then SUCCESS or FAILED.
+    """Run ``work(run)`` as one audited run: STARTED, then SUCCESS or FAILED.
 
-    A failure is logged with its error text and raised again.
+    A failure is logged with its error text and raised again.  ``work`` may
+    commit the success event with its own last write (``run.success_entry``).
     """
-    run_id = run_id or wh.next_run_id()
-    _event(wh, run_id, as_of, "STARTED", None)
+    run = Run(wh, run_id or wh.next_run_id(), as_of, success_message)
+    _event(wh, run.run_id, as_of, "STARTED", None)
     try:
-        result = work(run_id)
+        result = work(run)
     except LoadInterrupted:
         raise
     except Exception as exc:
-        _event(wh, run_id, as_of, "FAILED", str(exc))
+        _event(wh, run.run_id, as_of, "FAILED", str(exc))
         raise
-    _event(wh, run_id, as_of, "SUCCESS", success_message)
-    return run_id, result
+    if not run.finished:
+        _event(wh, run.run_id, as_of, "SUCCESS", success_message)
+    return run.run_id, result
 
 
 def staging_violations(staging: Staging) -> DataFrame:
@@ -135,28 +154,34 @@ def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dic
     h, ln = staging.headers, staging.lines
 
     customers_s, products_s = stage_members(h, ln, staging.customers, staging.products)
-    customers = merge_customer_names(customers_t, customers_s, as_of)
-    products = merge_product_names(products_t, products_s, as_of)
+    # Each stage's result is checkpointed (not written to the warehouse): the
+    # checks and lookups after it then read it instead of recomputing it.
+    customers = merge_customer_names(customers_t, customers_s, as_of).checkpoint(eager=True)
+    products = merge_product_names(products_t, products_s, as_of).checkpoint(eager=True)
 
-    fresh = new_orders(resolve_parties(h, customers), orders_t)
+    fresh = new_orders(resolve_parties(h, customers), orders_t).checkpoint(eager=True)
     raise_if_any(check_unique(fresh, ["ExternalOrderNo"]), "New order number occurs twice")
     fresh = assign_keys(fresh, ["ExternalOrderNo"], "OrderID", wh.max_id("Order", "OrderID"))
-    fresh = stamp_orders(fresh, as_of)
+    fresh = stamp_orders(fresh, as_of).checkpoint(eager=True)
 
     order_ids = orders_t.select("ExternalOrderNo", "OrderID").unionByName(fresh.select("ExternalOrderNo", "OrderID"))
-    lines = new_order_lines(resolve_line_keys(ln, order_ids, products), lines_t)
+    lines = new_order_lines(resolve_line_keys(ln, order_ids, products), lines_t).checkpoint(eager=True)
     raise_if_any(check_unique(lines, ["OrderID", "LineNo"]), "New order line key occurs twice")
     lines = assign_keys(lines, ["OrderID", "LineNo"], "OrderLineID", wh.max_id("OrderLine", "OrderLineID"))
     return {"Customer": customers, "Product": products, "Order": fresh, "OrderLine": lines}
 
 
-def write_deltas(wh: Warehouse, deltas: dict[str, DataFrame], interrupt_after: str | None = None) -> None:
-    wh.replace("Customer", deltas["Customer"])
-    wh.replace("Product", deltas["Product"])
+def write_deltas(wh: Warehouse, deltas: dict[str, DataFrame], interrupt_after: str | None = None, run=None) -> None:
+    """Dimensions (one commit for both), then orders, then lines with the success event."""
+    customers, products = wh.stage("Customer", deltas["Customer"]), wh.stage("Product", deltas["Product"])
+    wh.commit([("Customer", "replace", customers), ("Product", "replace", products)])
     _stop(interrupt_after, "dimensions")
     wh.append("Order", deltas["Order"])
     _stop(interrupt_after, "orders")
-    wh.append("OrderLine", deltas["OrderLine"])
+    last = [("OrderLine", "append", wh.stage("OrderLine", deltas["OrderLine"]))]
+    if run is not None and interrupt_after != "lines":
+        last.append(run.success_entry())
+    wh.commit(last)
     _stop(interrupt_after, "lines")
 
 
@@ -170,19 +195,23 @@ def load_incremental(
     as_of: dt.datetime,
     validate=None,
     interrupt_after: str | None = None,
+    materialize: bool = True,
 ) -> LoadResult:
     """Merge a staged batch into the warehouse, adding only new orders and lines.
 
     ``validate`` runs channel-specific checks first (it raises on a problem).
-    Returns the run id and the fact view afterwards.
+    ``materialize`` checkpoints the staged batch first; callers whose batch is
+    already a short plan over a checkpoint pass False.  Returns the run id and
+    the fact view afterwards.
     """
     wh.init()
 
-    def work(run_id: int) -> None:
+    def work(run) -> None:
         if validate is not None:
             validate()
-        deltas = plan_incremental(wh, staging.materialized(), as_of)
-        write_deltas(wh, deltas, interrupt_after)
+        batch = staging.materialized() if materialize else staging
+        deltas = plan_incremental(wh, batch, as_of)
+        write_deltas(wh, deltas, interrupt_after, run)
 
     run_id, _ = audited(wh, as_of, schemas.MESSAGE_LOAD, work)
     return LoadResult(run_id, facts_of(wh))

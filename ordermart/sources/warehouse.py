@@ -129,12 +129,20 @@ class Warehouse:
         return out
 
     def _write(self, table: str, df: DataFrame, mode: str) -> str:
-        spec = table_spec(table)
-        path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        conform_to(df, spec).write.parquet(path)
+        path = self.stage(table, df)
         self._commit(table, mode, path)
         return path
 
+    def stage(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder of ``table`` without committing it; returns the folder."""
+        path = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        conform_to(df, table_spec(table)).write.parquet(path)
+        return path
+
+    def commit(self, entries: list[tuple[str, str, str]]) -> None:
+        """Make staged folders visible together: ``(table, "replace" | "append", folder)``."""
+        self._commit_many(entries)
+
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's new content (a fresh folder), then commit."""
         return self._write(table, df, "replace")
