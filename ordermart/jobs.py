@@ -69,7 +69,7 @@ def flat_texts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def seeded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse whose tables start as the folder's ``dw_*`` tables (not copied)."""
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    wh = Warehouse(spark, work_dir(spark, "warehouse"), new=True)
     wh.base_on_many({table: f"{folder.rstrip('/')}/{name}.parquet" for table, name in DW_TABLES.items()})
     wh.init()
     return wh
@@ -249,7 +249,7 @@ def staging_validation_report_job(spark, folder):
 
 
 def staging_load_job(spark, folder):
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    wh = Warehouse(spark, work_dir(spark, "warehouse"), new=True)
     return staging.staging_load(wh, flat_texts(spark, folder))
 
 
@@ -454,7 +454,7 @@ def etl_run_log_job(spark, folder):
 
 def etl_run_log_stream_job(spark, folder, files_per_trigger: int | None = None):
     """Stream the run events into the audit log until all are taken; the log afterwards."""
-    wh = Warehouse(spark, work_dir(spark, "runlog"))
+    wh = Warehouse(spark, work_dir(spark, "runlog"), new=True)
     q = run_log_stream.start_run_log_stream(
         spark, folder, wh, f"{wh.root}/_checkpoint", files_per_trigger, glob="etl_run_events.parquet"
     )
@@ -464,7 +464,7 @@ def etl_run_log_stream_job(spark, folder, files_per_trigger: int | None = None):
 
 def edi_stream_extract_job(spark, folder, files_per_trigger: int | None = None):
     """Stream the received files through extraction; the staged lines afterwards."""
-    wh = Warehouse(spark, work_dir(spark, "edistream"))
+    wh = Warehouse(spark, work_dir(spark, "edistream"), new=True)
     q = edi_stream.start_edi_stream(
         spark, folder, wh, f"{wh.root}/_checkpoint", files_per_trigger, glob="edi_messages.parquet"
     )

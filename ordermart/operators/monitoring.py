@@ -31,24 +31,27 @@ def _reads(segment: Column) -> Column:
 
 
 def segment_profile(texts: DataFrame) -> DataFrame:
-    """Per segment tag: segments, files (input rows with one) and whether the extraction reads it."""
+    """Per segment tag: segments, files (input rows with one) and whether the extraction reads it.
+
+    Each file contributes one entry per segment and one per distinct tag,
+    built inside its row; a single pre-aggregated shuffle on the tag sums them.
+    """
     segs = segment_array(F.col("text"))
-    per_row = texts.select(segs.alias("s")).select(
-        F.transform("s", lambda x: F.struct(segment_tag(x).alias("tag"), _reads(x).alias("read"))).alias("t")
-    )
-    per_tag = per_row.select(
-        F.transform(
-            F.array_distinct(F.col("t.tag")),
-            lambda tag: F.struct(
-                tag.alias("tag"),
-                F.size(F.filter("t", lambda e: e["tag"] == tag)).alias("n"),
-                F.exists("t", lambda e: (e["tag"] == tag) & e["read"]).alias("read"),
+    tagged = texts.select(
+        F.transform(segs, lambda x: F.struct(segment_tag(x).alias("tag"), _reads(x).alias("read"))).alias("t")
+    )
+    entries = tagged.select(
+        F.concat(
+            F.transform("t", lambda e: F.struct(e["tag"].alias("tag"), e["read"].alias("read"), F.lit(1).alias("seg"), F.lit(0).alias("file"))),
+            F.transform(
+                F.array_distinct(F.col("t.tag")),
+                lambda tag: F.struct(tag.alias("tag"), F.lit(False).alias("read"), F.lit(0).alias("seg"), F.lit(1).alias("file")),
             ),
         ).alias("x")
     ).select(F.inline("x"))
-    return per_tag.groupBy("tag").agg(
-        F.sum("n").cast("bigint").alias("segments"),
-        F.count(F.lit(1)).alias("files"),
+    return entries.groupBy("tag").agg(
+        F.sum("seg").cast("bigint").alias("segments"),
+        F.sum("file").cast("bigint").alias("files"),
         F.bool_or("read").alias("read"),
     )
 

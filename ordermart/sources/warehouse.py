@@ -67,11 +67,12 @@ def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
 class Warehouse:
     """Customer, Product, Order, OrderLine, the run events, staging and quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """A warehouse at ``root``; ``new`` says the folder is fresh, so there is no log to read."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
-        self._log: list | None = None
+        self._log: list | None = [] if new else None
 
     # -- commit log -------------------------------------------------------
     def _commits(self) -> list:

@@ -17,7 +17,7 @@ T2 = dt.datetime(2025, 2, 2, 12, 0, 0)
 
 
 def fresh_warehouse(spark):
-    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0]))
+    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0]), new=True)
 
 
 def fact_rows(df):
