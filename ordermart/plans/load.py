@@ -33,7 +33,7 @@ from ordermart.operators.facts import (
 )
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.members import stage_members
-from ordermart.session import checkpoint_root
+from ordermart.session import checkpoint_root, utc
 from ordermart.sources.warehouse import Warehouse
 
 
@@ -205,6 +205,7 @@ def load_incremental(
     the fact view afterwards.
     """
     wh.init()
+    as_of = utc(as_of)
 
     def work(run) -> None:
         if validate is not None:
@@ -227,6 +228,7 @@ def load_append_only(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> Dat
     audit row is written.  Returns the fact view afterwards.
     """
     wh.init()
+    as_of = utc(as_of)
     staging = staging.materialized()
     check_staging(staging)
     customers = append_members(wh.read("Customer"), staging.customers, schemas.CUSTOMER, as_of)
