@@ -12,10 +12,20 @@ def run_log_aggregates() -> list:
     """Aggregates of one run's events; exact repeats of an event change nothing.
 
     StartedAt is the earliest STARTED event.  The finish is the SUCCESS or
-    FAILED event with the latest time, FAILED winning a tie.
+    FAILED event with the latest time, FAILED winning a tie; between finish
+    events equal in time and status, one with a message wins over one
+    without, then the greater message, so the result never depends on order.
     """
     is_finish = F.col("Status").isin(*FINISHED)
-    finish_order = F.when(is_finish, F.struct(F.col("EventTime"), (F.col("Status") == "FAILED").alias("f")))
+    finish_order = F.when(
+        is_finish,
+        F.struct(
+            F.col("EventTime"),
+            (F.col("Status") == "FAILED").alias("f"),
+            F.col("Message").isNotNull().alias("m"),
+            F.col("Message"),
+        ),
+    )
     return [
         F.min(F.when(F.col("Status") == "STARTED", F.col("EventTime"))).alias("StartedAt"),
         F.max_by(
@@ -51,7 +61,8 @@ WITH e AS (SELECT DISTINCT * FROM etl_run_events),
 starts AS (SELECT RunID, MIN(EventTime) AS StartedAt FROM e WHERE Status = 'STARTED' GROUP BY RunID),
 finishes AS (
   SELECT RunID, EventTime, Status, Message,
-         ROW_NUMBER() OVER (PARTITION BY RunID ORDER BY EventTime DESC, CASE WHEN Status = 'FAILED' THEN 0 ELSE 1 END) AS rn
+         ROW_NUMBER() OVER (PARTITION BY RunID ORDER BY EventTime DESC, CASE WHEN Status = 'FAILED' THEN 0 ELSE 1 END,
+                                                  Message IS NULL, Message DESC) AS rn
   FROM e WHERE Status IN ('SUCCESS', 'FAILED')
 ),
 runs AS (SELECT DISTINCT RunID FROM e)
