@@ -3,7 +3,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from ordermart.operators import edi, monitoring
 from ordermart.sources.edi import edi_scan
@@ -193,4 +192,3 @@ def test_received_at_kept_for_late_arrivals(spark):
     p = edi.parse_messages(edi_scan(m, "received_at"), ["received_at"])
     got = rows(monitoring.late_arrivals(p, 30), "file", "days_late")
     assert got == [("late.edi", 40)]
-    assert F is not None
