@@ -20,7 +20,7 @@ from ordermart.operators.conform import conform_types, require_conformed
 from ordermart.operators.facts import register_views
 from ordermart.operators.joins import maybe_broadcast
 from ordermart.plans.load import LoadResult, Staging, load_incremental
-from ordermart.session import checkpoint_root
+from ordermart.session import checkpoint_root, utc
 from ordermart.sources.edi import edi_scan
 from ordermart.sources.warehouse import Warehouse
 
@@ -101,6 +101,7 @@ def edi_to_warehouse(
     failure is logged and raised and nothing else is written.
     """
     wh.init()
+    as_of = utc(as_of)
     parsed = parse_batch(messages, strict=True)
     staged = staging_from_parsed(parsed, masters, given)
     result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=masters == "given")
@@ -174,6 +175,7 @@ def edi_to_warehouse_quarantine(
     are skipped.  The set-aside orders are written to the quarantine table.
     """
     wh.init()
+    as_of = utc(as_of)
     parsed = parse_batch(messages.dropDuplicates(["file", "content"]), strict=False)
     problems = order_problems(parsed).checkpoint(eager=True)
     aside = problems.select("ExternalOrderNo").distinct()

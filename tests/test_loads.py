@@ -233,3 +233,21 @@ def test_quarantine_sets_aside_failing_orders_with_reasons(spark):
         ("REP", "duplicate", 1),
     ])
     assert [r.ExternalOrderNo for r in wh.read("Order").collect()] == ["OK1"]
+
+
+def test_run_from_landing_folder_reads_top_level_edi_files_only(spark, scratch):
+    from pathlib import Path
+
+    from ordermart.plans.landing import run_from_landing
+
+    landing = Path(scratch) / "in"
+    (landing / "2025").mkdir(parents=True)
+    (landing / "ORDERS_1.edi").write_text(ORDERS_1)
+    (landing / "ORDERS_2.edi").write_text(ORDERS_2)
+    (landing / "notes.txt").write_text("not a message")
+    (landing / "2025" / "ORDERS_3.edi").write_text(order(number="PO3"))
+    facts = run_from_landing(spark, str(landing), f"{scratch}/warehouse", T1)
+    assert sorted((r.OrderID, r.LineNo, r.NetAmount) for r in facts.collect()) == [
+        (1, 1, Decimal("49.95")), (1, 2, Decimal("39.98")), (2, 1, Decimal("89.97"))
+    ]
+    assert spark.sql("SELECT COUNT(*) AS n FROM vDimProduct").first().n == 3
