@@ -54,6 +54,15 @@ def strict_parsed(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     return edi.fail_on_unreadable(parsed(spark, folder, *keep))
 
 
+def shared_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The strictly parsed batch, checkpointed, for jobs that read it more than once.
+
+    Without the checkpoint each branch of such a plan (keys for a semi join,
+    the rows themselves, a second role) would parse every message again.
+    """
+    return edi_flow.parse_batch(read_messages(spark, folder), strict=True)
+
+
 def dw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform_to(read_table(spark, folder, DW_TABLES[table]), table_spec(table))
 
@@ -176,15 +185,15 @@ def staged_order_values_job(spark, folder):
 
 
 def check_required_job(spark, folder):
-    return monitoring.edi_required(strict_parsed(spark, folder))
+    return monitoring.edi_required(shared_parsed(spark, folder))
 
 
 def check_widths_job(spark, folder):
-    return monitoring.edi_widths(strict_parsed(spark, folder))
+    return monitoring.edi_widths(shared_parsed(spark, folder))
 
 
 def check_unique_keys_job(spark, folder):
-    return monitoring.edi_unique_keys(strict_parsed(spark, folder))
+    return monitoring.edi_unique_keys(shared_parsed(spark, folder))
 
 
 def dropped_unknown_buyers_job(spark, folder):
@@ -192,12 +201,12 @@ def dropped_unknown_buyers_job(spark, folder):
 
 
 def placeholder_overwrites_job(spark, folder):
-    return monitoring.placeholder_overwrites(strict_parsed(spark, folder), dw(spark, folder, "Customer"))
+    return monitoring.placeholder_overwrites(shared_parsed(spark, folder), dw(spark, folder, "Customer"))
 
 
 def resent_order_conflicts_job(spark, folder):
     return monitoring.resent_order_conflicts(
-        strict_parsed(spark, folder),
+        shared_parsed(spark, folder),
         dw(spark, folder, "Order"),
         dw(spark, folder, "OrderLine"),
         dw(spark, folder, "Product"),
@@ -280,7 +289,7 @@ def infer_products_job(spark, folder):
 
 
 def _edi_headers(spark, folder):
-    return edi.headers_of(strict_parsed(spark, folder))
+    return edi.headers_of(shared_parsed(spark, folder))
 
 
 def resolve_parties_job(spark, folder):
@@ -296,7 +305,7 @@ def new_orders_job(spark, folder):
 
 
 def resolve_line_keys_job(spark, folder):
-    lines = edi.lines_of(strict_parsed(spark, folder))
+    lines = edi.lines_of(shared_parsed(spark, folder))
     return facts.resolve_line_keys(lines, dw(spark, folder, "Order"), dw(spark, folder, "Product"))
 
 
@@ -312,19 +321,19 @@ def assign_order_ids_job(spark, folder):
 
 def assign_customer_ids_job(spark, folder):
     target = dw(spark, folder, "Customer")
-    codes = edi.party_master_of(parsed(spark, folder)).select("CustomerCode")
+    codes = edi.party_master_of(shared_parsed(spark, folder)).select("CustomerCode")
     new = codes.join(target.select("CustomerCode"), "CustomerCode", "left_anti")
     start = int(target.agg(F.max("CustomerID")).first()[0] or 0)
     return assign_keys(new, ["CustomerCode"], "CustomerID", start).select("CustomerCode", "CustomerID")
 
 
 def merge_customer_names_job(spark, folder, as_of=AS_OF):
-    staged = edi.party_master_of(parsed(spark, folder))
+    staged = edi.party_master_of(shared_parsed(spark, folder))
     return dimensions.merge_customer_names(dw(spark, folder, "Customer"), staged, utc(as_of))
 
 
 def merge_product_names_job(spark, folder, as_of=AS_OF):
-    staged = edi.product_master_of(parsed(spark, folder))
+    staged = edi.product_master_of(shared_parsed(spark, folder))
     return dimensions.merge_product_names(dw(spark, folder, "Product"), staged, utc(as_of))
 
 
