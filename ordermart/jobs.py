@@ -60,7 +60,7 @@ def shared_parsed(spark: SparkSession, folder: str) -> DataFrame:
     Without the checkpoint each branch of such a plan (keys for a semi join,
     the rows themselves, a second role) would parse every message again.
     """
-    return edi_flow.parse_batch(read_messages(spark, folder), strict=True)
+    return edi_flow.parse_batch(read_messages(spark, folder), strict=True).df
 
 
 def dw(spark: SparkSession, folder: str, table: str) -> DataFrame:

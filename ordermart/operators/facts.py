@@ -21,14 +21,14 @@ def _codes(customers: DataFrame, role: str) -> DataFrame:
     )
 
 
-def resolve_parties(headers: DataFrame, customers: DataFrame) -> DataFrame:
+def resolve_parties(headers: DataFrame, customers: DataFrame, customers_at_most: int | None = None) -> DataFrame:
     """Headers as warehouse orders: unknown or NULL buyer drops the order.
 
     The supplier is looked up the same way and is NULL when unknown; NULL
     currency becomes EUR and Status is RECEIVED.  The customer lookup is
-    broadcast when its size allows.
+    broadcast when its size allows (``customers_at_most`` bounds it).
     """
-    codes = maybe_broadcast(customers.select("CustomerCode", "CustomerID"))
+    codes = maybe_broadcast(customers.select("CustomerCode", "CustomerID"), rows_at_most=customers_at_most)
     out = headers.join(_codes(codes, "Buyer"), "BuyerCode", "inner").join(
         _codes(codes, "Supplier"), "SupplierCode", "left"
     )
@@ -58,28 +58,30 @@ def resolve_parties_outer(headers: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
-def new_orders(resolved: DataFrame, orders: DataFrame) -> DataFrame:
+def new_orders(resolved: DataFrame, orders: DataFrame, batch_at_most: int | None = None) -> DataFrame:
     """Resolved orders whose number is not loaded yet; repeats within the batch stay.
 
     Only the warehouse orders sharing a number with the batch are looked at,
     found with a semi join against the batch's (broadcast when small) keys, so
     the order table is not shuffled.
     """
-    loaded = rows_matching(orders.select("ExternalOrderNo"), resolved, ["ExternalOrderNo"])
+    loaded = rows_matching(orders.select("ExternalOrderNo"), resolved, ["ExternalOrderNo"], batch_at_most)
     return resolved.join(loaded, "ExternalOrderNo", "left_anti")
 
 
-def resolve_line_keys(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def resolve_line_keys(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, lines_at_most: int | None = None
+) -> DataFrame:
     """Lines with order and product ids; a line missing either is dropped."""
-    order_ids = rows_matching(orders.select("ExternalOrderNo", "OrderID"), lines, ["ExternalOrderNo"])
-    product_ids = rows_matching(products.select("SKU", "ProductID"), lines, ["SKU"])
+    order_ids = rows_matching(orders.select("ExternalOrderNo", "OrderID"), lines, ["ExternalOrderNo"], lines_at_most)
+    product_ids = rows_matching(products.select("SKU", "ProductID"), lines, ["SKU"], lines_at_most)
     out = lines.join(order_ids, "ExternalOrderNo", "inner").join(product_ids, "SKU", "inner")
     return out.select(*LINE_COLUMNS)
 
 
-def new_order_lines(resolved: DataFrame, order_lines: DataFrame) -> DataFrame:
+def new_order_lines(resolved: DataFrame, order_lines: DataFrame, lines_at_most: int | None = None) -> DataFrame:
     """Resolved lines whose (OrderID, LineNo) is not loaded; a loaded line never changes."""
-    loaded = rows_matching(order_lines.select("OrderID", "LineNo"), resolved, ["OrderID"])
+    loaded = rows_matching(order_lines.select("OrderID", "LineNo"), resolved, ["OrderID"], lines_at_most)
     return resolved.join(loaded, ["OrderID", "LineNo"], "left_anti")
 
 

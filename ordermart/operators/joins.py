@@ -13,24 +13,25 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_MAX_ROWS
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_rows: int | None = None, rows_at_most: int | None = None) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is an action over ``df`` only, so callers pass narrow frames
-    (keys of a batch, a dimension's key columns).  Beyond the bound the join
-    falls back to Spark's shuffle join.
+    ``rows_at_most`` is a known upper bound on the rows of ``df`` (for
+    instance the counted rows of the written table it derives from); without
+    one, the rows are counted, an action over ``df``, so callers pass narrow
+    frames.  Beyond the bound the join falls back to Spark's shuffle join.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
+    n = rows_at_most if rows_at_most is not None else df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
 
-def rows_matching(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+def rows_matching(big: DataFrame, keys: DataFrame, on: list[str], keys_at_most: int | None = None) -> DataFrame:
     """Rows of ``big`` whose ``on`` values occur in ``keys``.
 
     ``keys`` (the distinct keys of a batch) is broadcast when small, so the
     big table is scanned, column-pruned and filtered in place instead of being
-    shuffled to meet the batch.
+    shuffled to meet the batch.  ``keys_at_most`` bounds the rows of ``keys``.
     """
     distinct = keys.select(*on).where(F.lit(True)).dropDuplicates(on)
-    return big.join(maybe_broadcast(distinct), on, "left_semi")
+    return big.join(maybe_broadcast(distinct, rows_at_most=keys_at_most), on, "left_semi")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpoint_root
+from ordermart.session import checkpoint_root, materialize
 
 
 DEFAULT_SMALL_ROWS = 50_000
@@ -28,8 +28,9 @@ def small_limit(df: DataFrame) -> int:
 def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> DataFrame:
     """``new`` with ``id_col`` = ``start`` + rank (1, 2, ...) of ``keys`` in binary order.
 
-    The new rows are checkpointed first, so counting and ranking them never
-    recompute the plan that produced them.  Keys are expected to be unique
+    The new rows are written to the shared checkpoint folder first (and
+    counted during that write), so ranking them never recomputes the plan
+    that produced them.  Keys are expected to be unique
     (callers check this first).  A set of new
     rows counted at or below ``ordermart.keys.smallRows`` (default 50,000) is
     ranked by one window in a single task, which its measured size makes
@@ -38,9 +39,9 @@ def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> Dat
     """
     spark = new.sparkSession
     checkpoint_root(spark)
-    new = new.checkpoint(eager=True)
-    limit = small_limit(new)
-    if new.limit(limit + 1).count() <= limit:
+    written = materialize(new, "new-keys")
+    new = written.df
+    if written.rows <= small_limit(new):
         rank = F.row_number().over(Window.orderBy(*keys))
         return new.withColumn(id_col, (F.lit(start).cast("bigint") + rank).cast("bigint"))
     ordered = new.orderBy(*keys)

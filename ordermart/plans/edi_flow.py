@@ -20,7 +20,7 @@ from ordermart.operators.conform import conform_types, require_conformed
 from ordermart.operators.facts import register_views
 from ordermart.operators.joins import maybe_broadcast
 from ordermart.plans.load import LoadResult, Staging, load_incremental
-from ordermart.session import checkpoint_root, utc
+from ordermart.session import Materialized, checkpoint_root, cut, materialize, utc
 from ordermart.sources.edi import edi_scan
 from ordermart.sources.warehouse import Warehouse
 
@@ -69,18 +69,26 @@ def staging_from_parsed(parsed: DataFrame, masters=PLACEHOLDER, given: tuple | N
     return Staging(headers, lines, customers, products)
 
 
-def parse_batch(messages: DataFrame, strict: bool) -> DataFrame:
-    """Parse a batch once and cut its lineage with a reliable checkpoint.
+def parse_batch(messages: DataFrame, strict: bool) -> Materialized:
+    """Parse a batch once and cut its lineage with a table written to the shared folder.
 
     Loads run many actions over the parsed batch; each then reads the
-    checkpoint instead of re-planning and re-running the parse.  ``strict``
-    fails on the first unreadable date or number.
+    written table instead of re-planning and re-running the parse.  ``strict``
+    fails on the first unreadable date or number.  Besides the parsed frame
+    (``.df``), the result holds the files (``.rows``) and the LIN segments
+    (``.metrics["lines"]``) counted during the write: upper bounds of the
+    staged header and line rows.
     """
     checkpoint_root(messages.sparkSession)
     parsed = edi.parse_messages(edi_scan(messages))
     if strict:
         parsed = edi.fail_on_unreadable(parsed)
-    return parsed.checkpoint(eager=True)
+    return materialize(parsed, "parsed", lines=F.coalesce(F.sum(F.size("lines")), F.lit(0)))
+
+
+def batch_bounds(written: Materialized) -> dict[str, int]:
+    """Upper bounds of the staged header and line rows of a parsed batch."""
+    return {"OrderHeader": written.rows, "OrderLine": int(written.metrics["lines"])}
 
 
 def expose_views(wh: Warehouse) -> None:
@@ -102,8 +110,9 @@ def edi_to_warehouse(
     """
     wh.init()
     as_of = utc(as_of)
-    parsed = parse_batch(messages, strict=True)
-    staged = staging_from_parsed(parsed, masters, given)
+    written = parse_batch(messages, strict=True)
+    staged = staging_from_parsed(written.df, masters, given)
+    staged.rows = batch_bounds(written)
     result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=masters == "given")
     expose_views(wh)
     return result
@@ -176,11 +185,13 @@ def edi_to_warehouse_quarantine(
     """
     wh.init()
     as_of = utc(as_of)
-    parsed = parse_batch(messages.dropDuplicates(["file", "content"]), strict=False)
-    problems = order_problems(parsed).checkpoint(eager=True)
+    written = parse_batch(messages.dropDuplicates(["file", "content"]), strict=False)
+    parsed = written.df
+    problems = cut(order_problems(parsed), "set-aside")
     aside = problems.select("ExternalOrderNo").distinct()
     remaining = parsed.join(maybe_broadcast(aside), "ExternalOrderNo", "left_anti")
     staged = staging_from_parsed(remaining)
+    staged.rows = batch_bounds(written)
     result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=False)
     wh.append(
         "Quarantine",

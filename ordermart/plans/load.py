@@ -33,7 +33,7 @@ from ordermart.operators.facts import (
 )
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.members import stage_members
-from ordermart.session import checkpoint_root, utc
+from ordermart.session import cut, materialize, utc
 from ordermart.sources.warehouse import Warehouse
 
 
@@ -45,6 +45,7 @@ class Staging:
     lines: DataFrame
     customers: DataFrame
     products: DataFrame
+    rows: dict | None = None
 
     def materialized(self) -> "Staging":
         """The batch written once to the shared checkpoint folder, lineage cut.
@@ -54,8 +55,10 @@ class Staging:
         after it each reads a plain scan, and a lost executor costs a re-read,
         not a recomputation.
         """
-        checkpoint_root(self.headers.sparkSession)
-        return Staging(*[df.checkpoint(eager=True) for df in self.tables().values()])
+        written = {name: materialize(df, f"staged-{name}") for name, df in self.tables().items()}
+        out = Staging(*[w.df for w in written.values()])
+        out.rows = {name: w.rows for name, w in written.items()}
+        return out
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -154,18 +157,25 @@ def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dic
     h, ln = staging.headers, staging.lines
 
     customers_s, products_s = stage_members(h, ln, staging.customers, staging.products)
-    # Each stage's result is checkpointed (not written to the warehouse): the
-    # checks and lookups after it then read it instead of recomputing it.
-    customers = merge_customer_names(customers_t, customers_s, as_of).checkpoint(eager=True)
-    products = merge_product_names(products_t, products_s, as_of).checkpoint(eager=True)
-
-    fresh = new_orders(resolve_parties(h, customers), orders_t).checkpoint(eager=True)
+    # Each stage's result is written to the shared checkpoint folder (not to
+    # the warehouse): the checks and lookups after it read it instead of
+    # recomputing it.
+    merged_customers = materialize(merge_customer_names(customers_t, customers_s, as_of), "customers")
+    customers = merged_customers.df
+    products = cut(merge_product_names(products_t, products_s, as_of), "products")
+    # Row counts of the written batch bound its distinct keys, so the
+    # broadcast decisions below need no counting pass of their own.
+    rows = staging.rows or {}
+    header_rows, line_rows = rows.get("OrderHeader"), rows.get("OrderLine")
+
+    resolved = resolve_parties(h, customers, merged_customers.rows)
+    fresh = cut(new_orders(resolved, orders_t, header_rows), "new-orders")
     raise_if_any(check_unique(fresh, ["ExternalOrderNo"]), "New order number occurs twice")
     fresh = assign_keys(fresh, ["ExternalOrderNo"], "OrderID", wh.max_id("Order", "OrderID"))
-    fresh = stamp_orders(fresh, as_of).checkpoint(eager=True)
+    fresh = cut(stamp_orders(fresh, as_of), "new-orders-keyed")
 
     order_ids = orders_t.select("ExternalOrderNo", "OrderID").unionByName(fresh.select("ExternalOrderNo", "OrderID"))
-    lines = new_order_lines(resolve_line_keys(ln, order_ids, products), lines_t).checkpoint(eager=True)
+    lines = cut(new_order_lines(resolve_line_keys(ln, order_ids, products, line_rows), lines_t, line_rows), "new-lines")
     raise_if_any(check_unique(lines, ["OrderID", "LineNo"]), "New order line key occurs twice")
     lines = assign_keys(lines, ["OrderID", "LineNo"], "OrderLineID", wh.max_id("OrderLine", "OrderLineID"))
     return {"Customer": customers, "Product": products, "Order": fresh, "OrderLine": lines}

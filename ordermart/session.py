@@ -43,3 +43,37 @@ def utc(ts: str | dt.datetime | None) -> dt.datetime:
     if ts.tzinfo is not None:
         ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return ts
+
+
+class Materialized:
+    """A DataFrame written once below the checkpoint root and read back, with its row count."""
+
+    def __init__(self, df, rows: int, metrics: dict | None = None):
+        self.df = df
+        self.rows = rows
+        self.metrics = metrics or {}
+
+
+def materialize(df, name: str = "stage", **metrics) -> Materialized:
+    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once (an eager ``checkpoint()`` runs it a second time to write the files),
+    and it counts the rows -- plus any further aggregate ``metrics`` given as
+    named columns -- during the same write.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    path = work_dir(spark, f"tables/{name}")
+    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in metrics.items()]
+    df.observe(obs, *aggs).write.parquet(path)
+    got = obs.get
+    return Materialized(spark.read.parquet(path), int(got["rows"]), {k: got[k] for k in metrics})
+
+
+def cut(df, name: str = "stage"):
+    """``materialize(df).df``: the same rows as a plain scan of a written table."""
+    return materialize(df, name).df

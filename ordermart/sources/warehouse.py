@@ -123,10 +123,12 @@ class Warehouse:
         paths = self.paths(table)
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
-        frames = [conform_to(self.spark.read.parquet(p), spec) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        # The base folder may come from elsewhere (a loaded table); every
+        # appended folder was written here with the spec's types, so all of them
+        # are read by one scan, however many loads have appended to the table.
+        out = conform_to(self.spark.read.parquet(paths[0]), spec)
+        if len(paths) > 1:
+            out = out.unionByName(conform_to(self.spark.read.schema(spec.schema).parquet(*paths[1:]), spec))
         return out
 
     def _write(self, table: str, df: DataFrame, mode: str) -> str:
