@@ -1,8 +1,9 @@
 """Surrogate keys: new rows get ``start + rank of their business key``.
 
 A global ``row_number`` over an unpartitioned window would send every row to
-one task.  Instead the new rows are range-partitioned and sorted by key, each
-row's position inside its partition is pinned by a reliable checkpoint, and a
+one task, so it is used only for new-key sets counted small.  Larger sets are
+range-partitioned and sorted by key; each row's position inside its partition
+is pinned by writing the rows to the shared checkpoint folder, and a
 per-partition count (one row per partition, so its size is bounded by the
 partition count) turns positions into global ranks.  The result equals a
 global rank in binary key order and does not depend on input order or
@@ -48,7 +49,7 @@ def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> Dat
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "ranked-keys").df
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
