@@ -97,46 +97,57 @@ def edi_scan_job(spark, folder):
 
 
 def edi_segments_job(spark, folder):
+    """Every file's segments in order: (file, pos, segment)."""
     return edi.edi_segments(texts(spark, folder))
 
 
 def edi_fields_job(spark, folder):
+    """The seven segment kinds the extraction reads, split into elements and components."""
     return edi.edi_fields(texts(spark, folder))
 
 
 def edi_order_no_job(spark, folder):
+    """Each file's order number from its last BGM+220 segment."""
     return edi.edi_order_no(texts(spark, folder))
 
 
 def edi_order_date_job(spark, folder):
+    """Each file's order date from its last DTM+137 segment; fails on an unreadable date."""
     return edi.edi_order_date(texts(spark, folder))
 
 
 def edi_parties_job(spark, folder):
+    """Every buyer and supplier party segment with its code."""
     return edi.edi_parties(texts(spark, folder))
 
 
 def edi_lines_job(spark, folder):
+    """Ordinal, line number and SKU of every LIN segment."""
     return edi.edi_lines(texts(spark, folder))
 
 
 def edi_line_measures_job(spark, folder):
+    """Quantity and unit price of every line; fails on an unreadable number."""
     return edi.edi_line_measures(texts(spark, folder))
 
 
 def edi_order_headers_job(spark, folder):
+    """One staged order header per kept file."""
     return edi.edi_order_headers(texts(spark, folder))
 
 
 def edi_order_lines_job(spark, folder):
+    """The staged order lines of kept files."""
     return edi.edi_order_lines(texts(spark, folder))
 
 
 def edi_party_master_job(spark, folder):
+    """Distinct party codes of kept files as staged customers named by their code."""
     return edi.edi_party_master(texts(spark, folder))
 
 
 def edi_product_master_job(spark, folder):
+    """Distinct SKUs of kept files as staged products."""
     return edi.edi_product_master(texts(spark, folder))
 
 
@@ -161,50 +172,62 @@ def staging_csv_write_job(spark, folder):
 
 
 def segment_profile_job(spark, folder):
+    """Segment counts, files and read flag per segment tag."""
     return monitoring.segment_profile(texts(spark, folder))
 
 
 def duplicate_deliveries_job(spark, folder):
+    """Contents delivered more than once, compared as bytes."""
     return monitoring.duplicate_deliveries(read_messages(spark, folder))
 
 
 def late_arrivals_job(spark, folder, days: int = 30):
+    """Kept files received more than ``days`` days after their order date."""
     return monitoring.late_arrivals(strict_parsed(spark, folder, "received_at"), days)
 
 
 def extract_counts_by_arrival_day_job(spark, folder):
+    """Files, kept files, lines and orders per UTC arrival day."""
     return monitoring.extract_counts_by_arrival_day(parsed(spark, folder, "received_at"))
 
 
 def party_role_overlap_job(spark, folder):
+    """Codes used both as buyer and as supplier in kept files."""
     return monitoring.party_role_overlap(parsed(spark, folder))
 
 
 def staged_order_values_job(spark, folder):
+    """Each kept file's line count and value before loading."""
     return monitoring.staged_order_values(edi.fail_on_unreadable(parsed(spark, folder)))
 
 
 def check_required_job(spark, folder):
+    """Extracted header and line rows missing a required staging value."""
     return monitoring.edi_required(shared_parsed(spark, folder))
 
 
 def check_widths_job(spark, folder):
+    """Extracted values wider than their staging columns."""
     return monitoring.edi_widths(shared_parsed(spark, folder))
 
 
 def check_unique_keys_job(spark, folder):
+    """Order numbers and (order, line) keys repeated in the extracted batch."""
     return monitoring.edi_unique_keys(shared_parsed(spark, folder))
 
 
 def dropped_unknown_buyers_job(spark, folder):
+    """Extracted orders whose buyer code matches no customer."""
     return monitoring.dropped_unknown_buyers(strict_parsed(spark, folder), dw(spark, folder, "Customer"))
 
 
 def placeholder_overwrites_job(spark, folder):
+    """Customers whose names a placeholder-masters load would overwrite."""
     return monitoring.placeholder_overwrites(shared_parsed(spark, folder), dw(spark, folder, "Customer"))
 
 
 def resent_order_conflicts_job(spark, folder):
+    """For resent orders: date change, ignored line changes and added lines."""
     return monitoring.resent_order_conflicts(
         shared_parsed(spark, folder),
         dw(spark, folder, "Order"),
@@ -217,33 +240,40 @@ def resent_order_conflicts_job(spark, folder):
 
 
 def conform_flat_headers_job(spark, folder):
+    """Flat order headers typed, failed conversions flagged."""
     return conform.conform_types(read_table(spark, folder, "flat_order_headers"), schemas.STG_ORDER_HEADER)
 
 
 def conform_flat_lines_job(spark, folder):
+    """Flat order lines typed, failed conversions flagged."""
     return conform.conform_types(read_table(spark, folder, "flat_order_lines"), schemas.STG_ORDER_LINE)
 
 
 def conform_party_master_job(spark, folder):
+    """The customer master feed with empty text as NULL."""
     return conform.conform_types(read_table(spark, folder, "party_master"), schemas.STG_CUSTOMER, flag=False)
 
 
 def conform_product_master_job(spark, folder):
+    """The product master feed typed, failed conversions flagged."""
     return conform.conform_types(read_table(spark, folder, "product_master"), schemas.STG_PRODUCT)
 
 
 def apply_order_defaults_job(spark, folder, as_of=AS_OF):
+    """Typed flat headers completed with the defaults of omitted columns."""
     typed = conform_flat_headers_job(spark, folder).where(F.size("violations") == 0).drop("violations")
     return conform.apply_defaults(typed, ["Currency", "Status", "CreatedAt"], utc(as_of))
 
 
 def staged_counts_job(spark, folder):
+    """Rows of the flat header and line files."""
     return staging.staged_counts(
         read_table(spark, folder, "flat_order_headers"), read_table(spark, folder, "flat_order_lines")
     )
 
 
 def orphan_flat_lines_job(spark, folder):
+    """Flat lines whose order header never arrived."""
     return monitoring.orphan_flat_lines(
         read_table(spark, folder, "flat_order_lines"), read_table(spark, folder, "flat_order_headers")
     )
@@ -258,23 +288,27 @@ def staging_validation_report_job(spark, folder):
 
 
 def staging_load_job(spark, folder):
+    """Replace the typed staging tables with the flat files; rows per table."""
     wh = Warehouse(spark, work_dir(spark, "warehouse"), new=True)
     return staging.staging_load(wh, flat_texts(spark, folder))
 
 
 def infer_buyers_job(spark, folder):
+    """Placeholder staged customers for unstaged buyer codes."""
     headers = conform_flat_headers_job(spark, folder)
     customers = conform_party_master_job(spark, folder)
     return members.infer_buyers(headers, customers)
 
 
 def infer_suppliers_job(spark, folder):
+    """Placeholder staged customers for unstaged supplier codes, after buyers."""
     headers = conform_flat_headers_job(spark, folder)
     customers = conform_party_master_job(spark, folder)
     return members.infer_suppliers(headers, customers, members.infer_buyers(headers, customers))
 
 
 def infer_products_job(spark, folder):
+    """Placeholder staged products for unstaged SKUs."""
     lines = conform_flat_lines_job(spark, folder)
     products = conform_product_master_job(spark, folder).drop("violations")
     return members.infer_products(lines, products)
@@ -288,33 +322,40 @@ def _edi_headers(spark, folder):
 
 
 def resolve_parties_job(spark, folder):
+    """Extracted headers as orders with buyer and supplier ids; unknown buyers dropped."""
     return facts.resolve_parties(_edi_headers(spark, folder), dw(spark, folder, "Customer"))
 
 
 def resolve_parties_outer_job(spark, folder):
+    """Extracted headers as orders with NULL ids for unknown codes."""
     return facts.resolve_parties_outer(_edi_headers(spark, folder), dw(spark, folder, "Customer"))
 
 
 def new_orders_job(spark, folder):
+    """Resolved orders not yet in the warehouse."""
     return facts.new_orders(resolve_parties_job(spark, folder), dw(spark, folder, "Order"))
 
 
 def resolve_line_keys_job(spark, folder):
+    """Extracted lines with order and product ids."""
     lines = edi.lines_of(shared_parsed(spark, folder))
     return facts.resolve_line_keys(lines, dw(spark, folder, "Order"), dw(spark, folder, "Product"))
 
 
 def new_order_lines_job(spark, folder):
+    """Resolved lines whose (order, line) key is not yet loaded."""
     return facts.new_order_lines(resolve_line_keys_job(spark, folder), dw(spark, folder, "OrderLine"))
 
 
 def assign_order_ids_job(spark, folder):
+    """Ids for new order numbers after the current maximum."""
     numbers = new_orders_job(spark, folder).select("ExternalOrderNo").distinct()
     start = int(dw(spark, folder, "Order").agg(F.max("OrderID")).first()[0] or 0)
     return assign_keys(numbers, ["ExternalOrderNo"], "OrderID", start).select("ExternalOrderNo", "OrderID")
 
 
 def assign_customer_ids_job(spark, folder):
+    """Ids for party codes not yet in the customer dimension."""
     target = dw(spark, folder, "Customer")
     codes = edi.party_master_of(shared_parsed(spark, folder)).select("CustomerCode")
     new = codes.join(target.select("CustomerCode"), "CustomerCode", "left_anti")
@@ -323,11 +364,13 @@ def assign_customer_ids_job(spark, folder):
 
 
 def merge_customer_names_job(spark, folder, as_of=AS_OF):
+    """The customer dimension after merging the parsed party names."""
     staged = edi.party_master_of(shared_parsed(spark, folder))
     return dimensions.merge_customer_names(dw(spark, folder, "Customer"), staged, utc(as_of))
 
 
 def merge_product_names_job(spark, folder, as_of=AS_OF):
+    """The product dimension after merging the parsed product names."""
     staged = edi.product_master_of(shared_parsed(spark, folder))
     return dimensions.merge_product_names(dw(spark, folder, "Product"), staged, utc(as_of))
 
@@ -376,38 +419,45 @@ def product_upsert_batch_job(spark, folder, as_of=AS_OF):
 
 
 def warehouse_load_incremental_job(spark, folder, as_of=AS_OF):
+    """Strict incremental load of the flat batch; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
     return flat_flow.flat_load_incremental(wh, flat_texts(spark, folder), utc(as_of)).facts
 
 
 def warehouse_load_append_only_job(spark, folder, as_of=AS_OF):
+    """Append-only load of the flat batch; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
     return flat_flow.flat_load_append_only(wh, flat_texts(spark, folder), utc(as_of))
 
 
 def flat_to_warehouse_quarantine_job(spark, folder, as_of=AS_OF):
+    """Quarantining load of the flat batch; the set-aside rows with reasons."""
     wh = seeded_warehouse(spark, folder)
     set_aside, _ = flat_flow.flat_quarantine(wh, flat_texts(spark, folder), utc(as_of))
     return set_aside
 
 
 def edi_to_warehouse_job(spark, folder, as_of=AS_OF):
+    """Strict EDI load with placeholder masters; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
     return edi_flow.edi_to_warehouse(wh, read_messages(spark, folder), utc(as_of)).facts
 
 
 def edi_to_warehouse_parsed_masters_job(spark, folder, as_of=AS_OF):
+    """Strict EDI load with the parsed masters; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
     return edi_flow.edi_to_warehouse(wh, read_messages(spark, folder), utc(as_of), masters=edi_flow.PARSED).facts
 
 
 def edi_to_warehouse_given_masters_job(spark, folder, as_of=AS_OF):
+    """Strict EDI load with the master feeds; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
     given = (read_table(spark, folder, "party_master"), read_table(spark, folder, "product_master"))
     return edi_flow.edi_to_warehouse(wh, read_messages(spark, folder), utc(as_of), masters="given", given=given).facts
 
 
 def edi_to_warehouse_quarantine_job(spark, folder, as_of=AS_OF):
+    """Quarantining EDI load; the set-aside orders with reasons."""
     wh = seeded_warehouse(spark, folder)
     result = edi_flow.edi_to_warehouse_quarantine(wh, read_messages(spark, folder), utc(as_of))
     return wh.read("Quarantine").where(F.col("RunID") == result.run_id).select(
@@ -416,6 +466,7 @@ def edi_to_warehouse_quarantine_job(spark, folder, as_of=AS_OF):
 
 
 def load_reconciliation_job(spark, folder):
+    """Extracted lines per status under the quarantining load."""
     before = {t: dw(spark, folder, t) for t in ("Order", "OrderLine")}
     return edi_flow.line_reconciliation(before, read_messages(spark, folder))
 
@@ -453,6 +504,7 @@ def load_restart_after_stop_job(spark, folder, as_of=AS_OF, stop_after: str = "o
 
 
 def etl_run_log_job(spark, folder):
+    """The audit log, one row per run, from the run events."""
     return run_audit(read_table(spark, folder, "etl_run_events"))
 
 
@@ -480,32 +532,38 @@ def edi_stream_extract_job(spark, folder, files_per_trigger: int | None = None):
 
 
 def dim_customer_job(spark, folder):
+    """The customer dimension view, registered as vDimCustomer."""
     view = facts.dim_customer(dw(spark, folder, "Customer"))
     view.createOrReplaceTempView("vDimCustomer")
     return view
 
 
 def dim_product_job(spark, folder):
+    """The product dimension view, registered as vDimProduct."""
     view = facts.dim_product(dw(spark, folder, "Product"))
     view.createOrReplaceTempView("vDimProduct")
     return view
 
 
 def fact_sales_job(spark, folder):
+    """The line-grain sales fact view, registered as vFactSales."""
     view = facts_view(spark, folder)
     view.createOrReplaceTempView("vFactSales")
     return view
 
 
 def order_line_net_amount_job(spark, folder):
+    """Net amount of every loaded order line."""
     return facts.order_line_net_amount(dw(spark, folder, "OrderLine"))
 
 
 def orders_without_lines_job(spark, folder):
+    """Loaded orders without lines."""
     return facts.orders_without_lines(dw(spark, folder, "Order"), dw(spark, folder, "OrderLine"))
 
 
 def check_foreign_keys_job(spark, folder):
+    """Warehouse references that point at no parent row."""
     customers, products = dw(spark, folder, "Customer"), dw(spark, folder, "Product")
     orders, lines = dw(spark, folder, "Order"), dw(spark, folder, "OrderLine")
     parts = [
@@ -521,37 +579,46 @@ def check_foreign_keys_job(spark, folder):
 
 
 def net_sales_by_buyer_job(spark, folder):
+    """Net sales per buyer."""
     return reports.net_sales_by_buyer(facts_view(spark, folder), dw(spark, folder, "Customer"))
 
 
 def net_sales_by_supplier_job(spark, folder):
+    """Net sales per supplier."""
     return reports.net_sales_by_supplier(facts_view(spark, folder), dw(spark, folder, "Customer"))
 
 
 def net_sales_by_buyer_supplier_job(spark, folder):
+    """Net sales per buyer and supplier pair."""
     return reports.net_sales_by_buyer_supplier(facts_view(spark, folder), dw(spark, folder, "Customer"))
 
 
 def net_sales_by_product_job(spark, folder):
+    """Quantity and net sales per product."""
     return reports.net_sales_by_product(facts_view(spark, folder), dw(spark, folder, "Product"))
 
 
 def top_products_by_net_sales_job(spark, folder, k: int = 10):
+    """The ``k`` products with the highest net sales."""
     return reports.top_products_by_net_sales(facts_view(spark, folder), dw(spark, folder, "Product"), k)
 
 
 def monthly_net_sales_job(spark, folder):
+    """Net sales per month of order date and currency."""
     return reports.monthly_net_sales(facts_view(spark, folder), dw(spark, folder, "Order"))
 
 
 def order_totals_job(spark, folder):
+    """Line count, quantity and net amount per order with lines."""
     return reports.order_totals(facts_view(spark, folder), dw(spark, folder, "Order"))
 
 
 def approx_distinct_buyers_by_month_job(spark, folder):
+    """Orders and estimated distinct buyers per month."""
     return reports.approx_distinct_buyers_by_month(dw(spark, folder, "Order"))
 
 
 def approx_net_amount_quantiles_job(spark, folder):
+    """Approximate p50, p90 and p99 of line net amount per month."""
     return reports.approx_net_amount_quantiles(facts_view(spark, folder))
 
