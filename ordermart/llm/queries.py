@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import fingerprints, packing, quality_rules, substring_dedup, warc
+from ordermart.llm import fingerprints, ngram_join, packing, quality_rules, substring_dedup, suffix_dedup, warc
 from ordermart.session import work_dir
 
 
@@ -43,3 +43,16 @@ def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, path, payloads=False).select(
         warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         warc.page_of(F.col("refers_to")).alias("refers_to"), "problem")
+
+
+def ngram_jaccard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-duplicates that each document belongs to."""
+    return ngram_join.link_documents(documents(spark, folder))
+
+
+def suffix_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that the corpus holds more than once."""
+    done = suffix_dedup.drop_repeated_strings(documents(spark, folder))
+    n_bytes = F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long")
+    return done.select("doc.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PACKED = "part int, ids binary, rows binary, counts binary, positions binary, keys binary, seen binary"
@@ -163,3 +163,23 @@ def positions_by_row(found: DataFrame) -> DataFrame:
 def unpack(found: list[bytes] | None) -> np.ndarray:
     """The sorted positions that ``positions_by_row`` holds for one document."""
     return np.unique(np.frombuffer(b"".join(found), np.uint32).astype(np.int64)) if found else np.zeros(0, np.int64)
+
+
+BITMAP_BITS = 1 << 22
+
+
+def bitmap_place(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)).cast("int")
+
+
+def bitmap_of(df: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size with the places of all values, to leave out most other rows before a shuffle."""
+    at = bitmap_place(F.col(column))
+    words = df.select(F.shiftright(at, 5).alias("word"), (at % 32).alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask")).toArrow()
+    held = np.zeros(BITMAP_BITS // 32, np.uint32)
+    held[words.column("word").to_numpy()] = words.column("mask").to_numpy().astype(np.uint32)
+    return held
+
+
+def in_bitmap(held: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (held[places >> 5] >> (places & 31).astype(np.uint32)) & 1 == 1
