@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import fingerprints, ngram_join, packing, quality_rules, substring_dedup, suffix_dedup, warc
+from ordermart.llm import fingerprints, line_dedup, ngram_join, packing, quality_rules, sentencepiece, substring_dedup, suffix_dedup, warc
 from ordermart.session import work_dir
 
 
@@ -56,3 +56,15 @@ def suffix_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long")
     return done.select("doc.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one holds, and how many lines were removed."""
+    return line_dedup.drop_repeated_lines(documents(spark, folder)).select("doc_id", "removed_lines", "text")
+
+
+def sentencepiece_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of every document in the SentencePiece vocabulary in TOKENIZER_DIR, and the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = documents(spark, folder).select("doc_id", sentencepiece.encode(F.col("text"), path).alias("ids"))
+    return encoded.select("doc_id", "ids", sentencepiece.decode(F.col("ids"), path).alias("decoded"))

@@ -183,3 +183,10 @@ def bitmap_of(df: DataFrame, column: str) -> np.ndarray:
 
 def in_bitmap(held: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (held[places >> 5] >> (places & 31).astype(np.uint32)) & 1 == 1
+
+
+def with_columns(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The columns of the struct ``doc``, some set to fields of the struct ``new``."""
+    fields = rows.schema["doc"].dataType.names
+    kept = [F.col(f"new.{columns[c]}").alias(c) if c in columns else F.col(f"doc.`{c}`") for c in fields]
+    return rows.select(*kept, *(F.col(f"new.{v}").alias(c) for c, v in columns.items() if c not in fields))

@@ -105,5 +105,4 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
     short = F.arrow_udf(shorten, "text string, removed long")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_id"))
     joined = rows.join(found, "row_id", "left").select("doc", short(F.col(f"doc.`{text_col}`"), "found").alias("new"))
-    return joined.select("doc.*", F.col("new.text").alias("\0text"), F.col("new.removed").alias("\0removed")).withColumns(
-        {text_col: F.col("\0text"), "removed_bytes": F.col("\0removed")}).drop("\0text", "\0removed")
+    return repeats.with_columns(joined, {text_col: "text", "removed_bytes": "removed"})
