@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -222,8 +222,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if tiles.rows:
         nodes = cut(known.join(tiles.df.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
             F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature")), "nodes")
-        sets = cut(_sets(rows, nodes.select("id", "node"), words), "sets")
-        roots = _connect(tiles, nodes, sets, percent)
+        roots = _connect(tiles, nodes, lambda wanted: cut(_sets(rows, wanted, words), "sets"), percent)
     named = known.select("id", "size", F.coalesce("node", F.xxhash64("id", F.lit("none"))).alias("node"))
     if roots is not None:
         named = named.join(roots, "node", "left").select("id", "size", F.coalesce("root", "node").alias("node"))
@@ -231,8 +230,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return named.join(smallest, "node").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
 
 
-def _connect(tiles: Materialized, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """(node, root) of the nodes with links."""
+def _connect(tiles: Materialized, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
+    """(node, root) of the nodes with links. ``sets_of`` fetches the sets of the few nodes that need the exact test."""
     pivots, roots, done = 4, None, 0
     left = tiles.df.withColumn("root", F.col("node"))
     order = Window.partitionBy("tile").orderBy(F.xxhash64("node"))
@@ -244,11 +243,15 @@ def _connect(tiles: Materialized, nodes: DataFrame, sets: DataFrame, percent: in
         side = lambda x: nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("signature").alias(f"signature_{x}"))
         likely = pairs.join(side("a"), "a").join(side("b"), "b").where(may_link(
             F.col("signature_a"), F.col("signature_b"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-        full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
-        links = materialize(cut(likely, "likely").join(full("a"), "a").join(full("b"), "b").where(linked(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "links")
-        if links.rows:
-            known = links.df if roots is None else links.df.union(roots.select("node", "root"))
-            roots = cut(components(known), "roots")
+        likely = materialize(likely, "likely")
+        if likely.rows:
+            named = likely.df.select(F.col("a").alias("node")).union(likely.df.select("b")).distinct()
+            sets = sets_of(nodes.join(named, "node", "left_semi").select("id", "node"))
+            full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
+            links = materialize(likely.df.join(full("a"), "a").join(full("b"), "b").where(linked(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "links")
+            if links.rows:
+                known = links.df if roots is None else links.df.union(roots.select("node", "root"))
+                roots = cut(components(known), "roots")
         # What is left: tiles with pivots to come whose nodes are not all connected.
         done += pivots
         pivots *= 4
