@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from ordermart.llm.components import components
 from ordermart.llm.repeats import bitmap_of, bitmap_place, first_of_groups, in_bitmap, pack, partitions_of
-from ordermart.llm.text import Block, blocks, mix
+from ordermart.llm.text import Block, blocks, mix, slices
 from ordermart.session import Materialized, cut, materialize
 
 SIGNATURE_BITS = 1024
@@ -77,7 +77,7 @@ def _scan(docs: DataFrame, words: int) -> Materialized:
     """A row for each document (id, node, size, signature), and rows of shingles that repeat within a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows, sets = [(i, None, 0, None) for i in batch.column("id").to_pylist()], {}
             for block in blocks(batch.column("text")):
                 for i, found, node in shingle_sets(block, words):
@@ -133,7 +133,7 @@ def _tiles(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray
     names = ["part", "keys", "nodes"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, nodes, sent = [], [], set()
             for block in blocks(batch.column("text")):
                 for _, found, node in shingle_sets(block, words):
@@ -187,7 +187,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     held = bitmap_of(wanted, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(in_bitmap(held, batch.column("at").to_numpy())))
             ids = batch.column("id").to_pylist()
             for block in blocks(batch.column("text")):

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.text import slices
+
 PACKED = "part int, ids binary, rows binary, counts binary, positions binary, keys binary, seen binary"
 FOUND = "row_id long, positions binary"
 _PACKED_SCHEMA = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("ids", "rows", "counts", "positions", "keys", "seen")])
@@ -75,9 +77,7 @@ def repeated_positions(docs: DataFrame, keys_of: Keys, later_only: bool) -> Data
     parts = partitions_of(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             got = [x for x in keys_of(batch) if len(x[0])]
             if not got:
                 continue

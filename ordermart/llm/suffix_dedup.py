@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import repeats
 from ordermart.llm.repeats import first_of_groups, pack
-from ordermart.llm.text import Block, blocks
+from ordermart.llm.text import Block, blocks, slices
 
 #: Residues modulo 133 whose differences give every residue: for any two places there is a shift below 133 that takes both into the cover.
 COVER_PERIOD = 133
@@ -54,7 +54,7 @@ def _alike(docs: DataFrame, length: int) -> DataFrame:
     names = ["part", "rows", "counts", "keys", "common"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for block in blocks(batch.column("text")):
                 at = cover_sample(block, sample)
@@ -146,7 +146,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     names = ["part", "row_id", "start", "seen", "piece"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(repeats.in_bitmap(held, batch.column("at").to_numpy())))
             row_ids, sent = batch.column("row_id").to_numpy(), {}
             for block in blocks(batch.column("text")):

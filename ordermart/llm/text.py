@@ -110,3 +110,14 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + size, side="right")) - 1)
         yield Block(data[starts[at] : starts[to]], starts[at : to + 1] - starts[at], at)
         at = to
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4 * BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in order, cut so that each holds about ``size`` bytes of text, to bound what a task keeps in memory."""
+    for batch in batches:
+        _, starts = texts(batch.column(column))
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(starts, starts[at] + size, side="right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
