@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ordermart.llm import repeats
 from ordermart.llm.repeats import first_of_groups, pack
 from ordermart.llm.text import Block, blocks, slices
+from ordermart.session import cut
 
-#: Residues modulo 133 whose differences give every residue: for any two places there is a shift below 133 that takes both into the cover.
-COVER_PERIOD = 133
-COVER = np.array([1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121])
+#: Residues modulo 91 whose differences give every residue: for any two places there is a shift below 91 that takes both into the cover.
+COVER_PERIOD = 91
+COVER = np.array([0, 1, 3, 9, 27, 49, 56, 61, 77, 81])
 _ANCHOR = 32  # bytes whose digest decides the bucket of a suffix
 
 
@@ -245,7 +246,12 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, kind)], ["kept", "removed"])
 
-    found = repeated_ranges(repeats.with_row_id(docs, id_col, text_col), length).groupBy("row_id").agg(F.collect_list("ranges").alias("found"))
+    found = cut(repeated_ranges(repeats.with_row_id(docs, id_col, text_col), length).groupBy("row_id").agg(F.collect_list("ranges").alias("found")), "ranges")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_id"))
+    held = repeats.bitmap_of(found, "row_id")
+    hit = F.arrow_udf(lambda at: pa.array(repeats.in_bitmap(held, at.to_numpy())), "boolean")(repeats.bitmap_place(F.col("row_id")))
     short = F.arrow_udf(shorten, "kept binary, removed array<struct<start long, end long>>")
-    return rows.join(found, "row_id", "left").select("doc", short("text", "found").alias("new")).select("doc", "new.*")
+    # Only texts that may lose something are shuffled to meet their ranges.
+    cut_down = rows.where(hit).join(found, "row_id", "left").select("doc", short("text", "found").alias("new")).select("doc", "new.*")
+    whole = rows.where(~hit).select("doc", F.col("text").cast("binary").alias("kept"), F.array().cast("array<struct<start long, end long>>").alias("removed"))
+    return cut_down.unionByName(whole)
