@@ -12,16 +12,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import slices
 
 PACKED = "part int, ids binary, rows binary, counts binary, positions binary, keys binary, seen binary"
-FOUND = "row_id long, positions binary"
 _PACKED_SCHEMA = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("ids", "rows", "counts", "positions", "keys", "seen")])
-_FOUND_SCHEMA = pa.schema([("row_id", pa.int64()), ("positions", pa.binary())])
+FOR_DOCUMENTS = "part int, rows binary, counts binary, places binary"
 
 Keys = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
@@ -43,15 +41,38 @@ def first_of_groups(keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def _found(rows: np.ndarray, positions: np.ndarray) -> pa.RecordBatch | None:
-    """One row for each document, with its positions as packed unsigned integers."""
-    if not len(rows):
-        return None
-    order = np.argsort(rows, kind="stable")
-    rows, positions = rows[order], positions[order].astype(np.uint32)
-    starts = np.flatnonzero(first_of_groups(rows))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows[starts]), pack(positions, np.append(starts, len(rows)))], schema=_FOUND_SCHEMA)
+def for_documents(rows: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Places found for documents, packed as one row for each partition of the documents."""
+    part = rows % parts
+    order = np.lexsort((rows, part))
+    rows, places, part = rows[order], places[order].astype(np.uint32), part[order]
+    runs = np.flatnonzero(first_of_groups(rows)) if len(rows) else np.zeros(0, np.int64)
+    each = np.arange(parts + 1)
+    by_run, by_place = np.searchsorted(part[runs], each), np.searchsorted(part, each)
+    width = places[0].size if len(places) else 1
+    return pa.RecordBatch.from_arrays([
+        pa.array(each[:-1], pa.int32()), pack(rows[runs], by_run), pack(np.diff(np.append(runs, len(rows))).astype(np.uint32), by_run),
+        pack(places.ravel(), by_place * width)], names=["part", "rows", "counts", "places"])
+
+
+def by_document(packed: DataFrame) -> DataFrame:
+    """(row_id, found): one row for each document with all its packed places, from rows of ``for_documents``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for x in batch.to_pylist():
+                counts = np.frombuffer(x["counts"], np.uint32)
+                if not len(counts):
+                    continue
+                size = len(x["places"]) // int(counts.sum())
+                ends = (np.cumsum(counts, dtype=np.int64) * size).tolist()
+                for row, b, e in zip(np.frombuffer(x["rows"], np.int64).tolist(), [0, *ends], ends, strict=False):
+                    held.setdefault(row, []).append(x["places"][b:e])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), pa.array([b"".join(v) for v in held.values()], pa.binary())], names=["row_id", "found"])
+
+    return packed.repartitionById(partitions_of(packed), "part").mapInArrow(gather, "row_id long, found binary")
 
 
 def _not_itself(order: np.ndarray, new: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -67,7 +88,7 @@ def pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def repeated_positions(docs: DataFrame, keys_of: Keys, later_only: bool) -> DataFrame:
-    """Where the keys of the documents repeat: rows of (row_id, positions), several for a document.
+    """Where the keys of the documents repeat: (row_id, found), one row for each document that has any.
 
     ``docs`` has id and row_id and whatever ``keys_of`` reads. For a batch, that
     yields arrays of equal length: the document's index in the batch, the position,
@@ -98,13 +119,12 @@ def repeated_positions(docs: DataFrame, keys_of: Keys, later_only: bool) -> Data
             first, rest = order[new], order[~new]
             if later_only:
                 rest = _not_itself(order, new, rows[doc], position)
-            out = _found(rows[doc[rest]], position[rest])
+            if len(rest):
+                # These need no comparison: they pass through, one row for each batch.
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([int(key[rest[0]] % np.uint64(parts))], pa.int32()), pa.nulls(1, pa.binary()), pa.array([rows[doc[rest]].tobytes()], pa.binary()),
+                    pa.nulls(1, pa.binary()), pa.array([position[rest].tobytes()], pa.binary()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary())], schema=_PACKED_SCHEMA)
             seen = size > 1
-            if out is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(out.num_rows) % parts, pa.int32()), pa.nulls(out.num_rows, pa.binary()),
-                     pack(out.column(0).to_numpy(), np.arange(out.num_rows + 1)), pa.nulls(out.num_rows, pa.binary()),
-                     out.column(1), pa.nulls(out.num_rows, pa.binary()), pa.nulls(out.num_rows, pa.binary())], schema=_PACKED_SCHEMA)
             part = (key[first] % np.uint64(parts)).astype(np.int32)
             order = np.lexsort((first, part)) if parts > 1 else np.argsort(first, kind="stable")
             first, seen, part = first[order], seen[order], part[order]
@@ -122,11 +142,10 @@ def repeated_positions(docs: DataFrame, keys_of: Keys, later_only: bool) -> Data
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, rows, positions, keys, seen = [], [], [], [], []
         for batch in batches:
-            own = batch.column("keys").is_null()
-            if (known := batch.filter(own)).num_rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(b"".join(known.column("rows").to_pylist()), np.int64)), known.column("positions")], schema=_FOUND_SCHEMA)
-            for x in batch.filter(pc.invert(own)).to_pylist():
+            for x in batch.to_pylist():
+                if x["keys"] is None:
+                    yield for_documents(np.frombuffer(x["rows"], np.int64), np.frombuffer(x["positions"], np.uint32), parts)
+                    continue
                 n = np.frombuffer(x["counts"], np.uint32)
                 ids.append(np.repeat(np.frombuffer(x["ids"], np.int64), n))
                 rows.append(np.repeat(np.frombuffer(x["rows"], np.int64), n))
@@ -148,21 +167,16 @@ def repeated_positions(docs: DataFrame, keys_of: Keys, later_only: bool) -> Data
         else:
             repeated = several | np.logical_or.reduceat(more[order], starts)
             hit = order[np.repeat(repeated, np.diff(np.append(starts, len(order))))]
-        if (out := _found(row[hit], position[hit])) is not None:
-            yield out
+        if len(hit):
+            yield for_documents(row[hit], position[hit], parts)
 
     packed = docs.mapInArrow(send, PACKED).repartitionById(parts, "part")
-    return packed.mapInArrow(resolve, FOUND)
-
-
-def positions_by_row(found: DataFrame) -> DataFrame:
-    """One row for each document: row_id and all of its packed positions."""
-    return found.groupBy("row_id").agg(F.collect_list("positions").alias("found"))
+    return by_document(packed.mapInArrow(resolve, FOR_DOCUMENTS))
 
 
-def unpack(found: list[bytes] | None) -> np.ndarray:
-    """The sorted positions that ``positions_by_row`` holds for one document."""
-    return np.unique(np.frombuffer(b"".join(found), np.uint32).astype(np.int64)) if found else np.zeros(0, np.int64)
+def unpack(found: bytes) -> np.ndarray:
+    """The sorted positions found for one document."""
+    return np.unique(np.frombuffer(found, np.uint32).astype(np.int64))
 
 
 BITMAP_BITS = 1 << 22

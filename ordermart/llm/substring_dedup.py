@@ -101,7 +101,7 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
                 out[i] = kept.decode()
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(removed)], ["text", "removed"])
 
-    found = repeats.positions_by_row(repeats.repeated_positions(repeats.with_row_id(docs, id_col, text_col), chunks, later_only=True))
+    found = repeats.repeated_positions(repeats.with_row_id(docs, id_col, text_col), chunks, later_only=True)
     short = F.arrow_udf(shorten, "text string, removed long")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_id"))
     joined = rows.join(found, "row_id", "left").select("doc", short(F.col(f"doc.`{text_col}`"), "found").alias("new"))

@@ -95,7 +95,7 @@ def _alike(docs: DataFrame, length: int) -> DataFrame:
             for x in batch.to_pylist():
                 ids = np.frombuffer(x["rows"], np.int64)
                 if x["keys"] is None:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids)], names=["row_id"])
+                    yield repeats.for_documents(ids, np.zeros(len(ids)), parts)
                     continue
                 rows.append(np.repeat(ids, np.frombuffer(x["counts"], np.uint32)))
                 keys.append(_long(x["keys"]))
@@ -107,10 +107,11 @@ def _alike(docs: DataFrame, length: int) -> DataFrame:
         repeated = np.unique(both[1:][both[1:] == both[:-1]])
         if len(repeated):
             at = np.minimum(np.searchsorted(repeated, key), len(repeated) - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(row[repeated[at] == key]))], names=["row_id"])
+            ids = np.unique(row[repeated[at] == key])
+            yield repeats.for_documents(ids, np.zeros(len(ids)), parts)
 
     found = docs.mapInArrow(send, "part int, rows binary, counts binary, keys binary, common binary").repartitionById(parts, "part")
-    return found.mapInArrow(resolve, "row_id long")
+    return repeats.by_document(found.mapInArrow(resolve, repeats.FOR_DOCUMENTS)).select("row_id")
 
 
 def _runs(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +142,7 @@ def _runs(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """(row_id, ranges): byte ranges covered by strings of ``length`` bytes that also start elsewhere, as packed begins and ends."""
+    """(row_id, found): byte ranges covered by strings of ``length`` bytes that also start elsewhere, as packed begins and ends."""
     parts = repeats.partitions_of(docs)
     held = repeats.bitmap_of(_alike(docs, length), "row_id")
     names = ["part", "row_id", "start", "seen", "piece"]
@@ -172,8 +173,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
             known = batch.filter(own)
             if known.num_rows:
                 begin = known.column("start").to_numpy()
-                pairs = np.stack([begin, begin + known.column("seen").to_numpy()], axis=1).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays([known.column("row_id"), pack(pairs.ravel(), np.arange(len(pairs) + 1) * 2)], names=["row_id", "ranges"])
+                yield repeats.for_documents(known.column("row_id").to_numpy(), np.stack([begin, begin + known.column("seen").to_numpy()], axis=1), parts)
             rest = batch.filter(pc.invert(own))
             pieces.append(rest.column("piece"))
             row_ids.append(rest.column("row_id").to_numpy())
@@ -205,19 +205,16 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         last = np.append(first[1:], len(hit)) - 1
         at = piece[hit[first]]
         begin, end = start[at] + place[hit[first]], start[at] + place[hit[last]] + length
-        order = np.argsort(row_id[at], kind="stable")
-        rows = row_id[at][order]
-        groups = np.flatnonzero(first_of_groups(rows))
-        pairs = np.stack([begin[order], end[order]], axis=1).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(rows[groups]), pack(pairs.ravel(), np.append(groups, len(rows)) * 2)], names=["row_id", "ranges"])
+        yield repeats.for_documents(row_id[at], np.stack([begin, end], axis=1), parts)
 
     marked = docs.select("row_id", "text", repeats.bitmap_place(F.col("row_id")).alias("at"))
-    return marked.mapInArrow(send, "part int, row_id long, start long, seen long, piece binary").repartitionById(parts, "part").mapInArrow(resolve, "row_id long, ranges binary")
+    sent = marked.mapInArrow(send, "part int, row_id long, start long, seen long, piece binary").repartitionById(parts, "part")
+    return repeats.by_document(sent.mapInArrow(resolve, repeats.FOR_DOCUMENTS))
 
 
-def merged(found: list[bytes] | None) -> np.ndarray:
+def merged(found: bytes | None) -> np.ndarray:
     """The maximal ranges, in order, that the given ones cover."""
-    pairs = np.frombuffer(b"".join(found or []), np.uint32).astype(np.int64).reshape(-1, 2)
+    pairs = np.frombuffer(found or b"", np.uint32).astype(np.int64).reshape(-1, 2)
     if not len(pairs):
         return pairs
     pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
@@ -246,7 +243,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, kind)], ["kept", "removed"])
 
-    found = cut(repeated_ranges(repeats.with_row_id(docs, id_col, text_col), length).groupBy("row_id").agg(F.collect_list("ranges").alias("found")), "ranges")
+    found = cut(repeated_ranges(repeats.with_row_id(docs, id_col, text_col), length), "ranges")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_id"))
     held = repeats.bitmap_of(found, "row_id")
     hit = F.arrow_udf(lambda at: pa.array(repeats.in_bitmap(held, at.to_numpy())), "boolean")(repeats.bitmap_place(F.col("row_id")))
