@@ -22,11 +22,11 @@ WHITESPACE_CLASS = (
 )
 
 # A plain decimal number: optional sign, digits, optional point and decimals.
-PLAIN_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]*)?$"
+PLAIN_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]*)?\\z"
 # The same with at most four decimals, as the staging files must hold them.
-STAGED_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]{0,4})?$"
-PLAIN_INTEGER = "^[+-]?[0-9]+$"
-ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STAGED_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]{0,4})?\\z"
+PLAIN_INTEGER = "^[+-]?[0-9]+\\z"
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def valid_utf8_text(content: Column) -> Column:
@@ -34,11 +34,13 @@ def valid_utf8_text(content: Column) -> Column:
 
     Valid input is only reinterpreted.  Invalid input is repaired with
     ``make_valid_utf8`` and the replacement characters it inserted are removed.
+    Those that the text itself holds are written as a two-character code meanwhile.
     """
     raw = content.cast("string")
-    return F.when(F.is_valid_utf8(raw), raw).otherwise(
-        F.regexp_replace(F.make_valid_utf8(raw), "\\x{FFFD}", "")
-    )
+    swap = lambda c, old, new: F.replace(c, F.lit(old), F.lit(new))
+    coded = swap(swap(raw, "\x1a", "\x1a0"), "\ufffd", "\x1a1")
+    repaired = swap(F.make_valid_utf8(coded), "\ufffd", "")
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(swap(swap(repaired, "\x1a1", "\ufffd"), "\x1a0", "\x1a"))
 
 
 def strip_whitespace(c: Column) -> Column:

@@ -261,7 +261,7 @@ def conform_product_master_job(spark, folder):
 
 def apply_order_defaults_job(spark, folder, as_of=AS_OF):
     """Typed flat headers completed with the defaults of omitted columns."""
-    typed = conform_flat_headers_job(spark, folder).where(F.size("violations") == 0).drop("violations")
+    typed = conform_flat_headers_job(spark, folder).drop("violations")
     return conform.apply_defaults(typed, ["Currency", "Status", "CreatedAt"], utc(as_of))
 
 
@@ -437,6 +437,18 @@ def flat_to_warehouse_quarantine_job(spark, folder, as_of=AS_OF):
     return set_aside
 
 
+def flat_to_warehouse_facts_job(spark, folder, as_of=AS_OF):
+    """Quarantining load of the flat batch; the fact view afterwards."""
+    wh = seeded_warehouse(spark, folder)
+    return flat_flow.flat_quarantine(wh, flat_texts(spark, folder), utc(as_of))[1].facts
+
+
+def edi_to_warehouse_clean_job(spark, folder, as_of=AS_OF):
+    """Strict EDI load of the files that pass validation; the fact view afterwards."""
+    wh = seeded_warehouse(spark, folder)
+    return edi_flow.edi_to_warehouse(wh, edi_flow.passing_messages(read_messages(spark, folder)), utc(as_of)).facts
+
+
 def edi_to_warehouse_job(spark, folder, as_of=AS_OF):
     """Strict EDI load with placeholder masters; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
@@ -518,14 +530,23 @@ def etl_run_log_stream_job(spark, folder, files_per_trigger: int | None = None):
     return run_log_stream.read_log(wh)
 
 
+def edi_stream_headers_job(spark, folder, files_per_trigger: int | None = None):
+    """Stream the received files through extraction; the staged headers afterwards."""
+    return edi_stream.streamed_headers(_streamed(spark, folder, files_per_trigger))
+
+
 def edi_stream_extract_job(spark, folder, files_per_trigger: int | None = None):
     """Stream the received files through extraction; the staged lines afterwards."""
+    return edi_stream.streamed_lines(_streamed(spark, folder, files_per_trigger))
+
+
+def _streamed(spark, folder, files_per_trigger) -> Warehouse:
     wh = Warehouse(spark, work_dir(spark, "edistream"), new=True)
     q = edi_stream.start_edi_stream(
         spark, folder, wh, f"{wh.root}/_checkpoint", files_per_trigger, glob="edi_messages.parquet"
     )
     q.awaitTermination()
-    return edi_stream.streamed_lines(wh)
+    return wh
 
 
 # -- views and reports over the loaded warehouse ------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import empty_to_null
+from ordermart.functions import empty_to_null, int_or_null
 from ordermart.schemas import TableSpec
 
 
@@ -123,16 +123,19 @@ def duplicate_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
     Rows equal in every column are one row here; ``rows`` still counts every
     input row with the key.  Empty key parts are left to the ``missing`` rule.
+    Line numbers are compared as numbers, so ``1`` and ``01`` are one key;
+    ``value`` is then the smallest text.
     """
     keys = DUPLICATE_KEYS[spec.name]
+    typed = [F.coalesce(int_or_null(F.col(k)).cast("string"), F.col(k)).alias(f"_{k}") if k == "LineNo" else F.col(k).alias(f"_{k}") for k in keys]
     distinct_rows = raw.groupBy(*spec.names).agg(F.count(F.lit(1)).alias("n"))
     nonempty = F.lit(True)
     for k in keys:
         nonempty = nonempty & (F.col(k) != "")
     per_key = (
         distinct_rows.where(nonempty)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
+        .groupBy(*typed)
+        .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"), *(F.min(k).alias(k) for k in keys))
         .where(F.col("variants") > 1)
     )
     return per_key.select(

@@ -113,7 +113,7 @@ def _lines(segs: Column) -> Column:
         )
         return F.struct(
             m["ordinal"].alias("ordinal"),
-            F.when(number.rlike("^[0-9]+$"), number.try_cast("int")).otherwise(m["ordinal"]).alias("LineNo"),
+            F.when(number.rlike("^[0-9]+\\z"), number.try_cast("int")).otherwise(m["ordinal"]).alias("LineNo"),
             F.split_part(_element(m["seg"], 3), F.lit(":"), F.lit(1)).alias("SKU"),
             F.coalesce(quantity, _zero()).alias("Quantity"),
             F.coalesce(price, _zero()).alias("UnitPrice"),

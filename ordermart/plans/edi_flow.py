@@ -21,7 +21,7 @@ from ordermart.operators.facts import register_views
 from ordermart.operators.joins import maybe_broadcast
 from ordermart.plans.load import LoadResult, Staging, load_incremental
 from ordermart.session import Materialized, checkpoint_root, cut, materialize, utc
-from ordermart.sources.edi import edi_scan
+from ordermart.sources.edi import distinct_deliveries, edi_scan
 from ordermart.sources.warehouse import Warehouse
 
 PLACEHOLDER = "placeholder"
@@ -110,10 +110,14 @@ def edi_to_warehouse(
     """
     wh.init()
     as_of = utc(as_of)
-    written = parse_batch(messages, strict=True)
-    staged = staging_from_parsed(written.df, masters, given)
-    staged.rows = batch_bounds(written)
-    result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=masters == "given")
+
+    def prepare() -> Staging:
+        written = parse_batch(messages, strict=True)
+        staged = staging_from_parsed(written.df, masters, given)
+        staged.rows = batch_bounds(written)
+        return staged
+
+    result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, materialize=masters == "given")
     expose_views(wh)
     return result
 
@@ -144,7 +148,7 @@ def order_problems(parsed: DataFrame) -> DataFrame:
         "ExternalOrderNo",
         (F.col("bad_date").isNotNull() | F.col("bad_measure").isNotNull()).alias("unreadable"),
         (
-            F.col("OrderDate").isNull()
+            (F.col("OrderDate").isNull() & F.col("bad_date").isNull())
             | _empty(F.col("BuyerCode"))
             | F.exists("lines", lambda x: (x["SKU"] == "") | x["LineNo"].isNull())
         ).alias("missing"),
@@ -181,32 +185,46 @@ def edi_to_warehouse_quarantine(
     """Set failing orders aside with their reasons and load the rest with placeholder masters.
 
     Rows equal in file and content count once.  Files without an order number
-    are skipped.  The set-aside orders are written to the quarantine table.
+    are skipped.  The set-aside orders enter the quarantine table in the commit
+    that marks the run's success.
     """
     wh.init()
     as_of = utc(as_of)
-    written = parse_batch(messages.dropDuplicates(["file", "content"]), strict=False)
-    parsed = written.df
-    problems = cut(order_problems(parsed), "set-aside")
-    aside = problems.select("ExternalOrderNo").distinct()
-    remaining = parsed.join(maybe_broadcast(aside), "ExternalOrderNo", "left_anti")
-    staged = staging_from_parsed(remaining)
-    staged.rows = batch_bounds(written)
-    result = load_incremental(wh, staged, as_of, interrupt_after=interrupt_after, materialize=False)
-    wh.append(
-        "Quarantine",
-        problems.select(
-            F.lit(result.run_id).cast("bigint").alias("RunID"),
+    problems = None
+
+    def prepare() -> Staging:
+        nonlocal problems
+        written = parse_batch(distinct_deliveries(messages), strict=False)
+        parsed = written.df
+        problems = cut(order_problems(parsed), "set-aside")
+        aside = problems.select("ExternalOrderNo").distinct()
+        staged = staging_from_parsed(parsed.join(maybe_broadcast(aside), "ExternalOrderNo", "left_anti"))
+        staged.rows = batch_bounds(written)
+        return staged
+
+    def set_aside(run_id: int) -> list:
+        rows = problems.select(
+            F.lit(run_id).cast("bigint").alias("RunID"),
             F.lit("order").alias("source"),
             F.col("ExternalOrderNo").alias("key"),
             "reason",
             "files",
-        ),
-    )
+        )
+        return [("Quarantine", "append", wh.stage("Quarantine", rows))]
+
+    result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, materialize=False, also=set_aside)
     expose_views(wh)
     return QuarantineResult(result.run_id, problems, result.facts)
 
 
+def passing_messages(messages: DataFrame) -> DataFrame:
+    """The distinct ``(file, content)`` rows whose order the quarantining load would not set aside."""
+    unique = distinct_deliveries(messages.select("file", "content"))
+    parsed = edi.parse_messages(edi_scan(unique, "content"), keep=["content"]).where("kept")
+    aside = cut(order_problems(parsed).select("ExternalOrderNo").distinct(), "set-aside")
+    return parsed.join(maybe_broadcast(aside), "ExternalOrderNo", "left_anti").select("file", "content")
+
+
 def line_reconciliation(wh_before: dict[str, DataFrame], messages: DataFrame) -> DataFrame:
     """``(status, lines, orders)``: how the quarantining load treats each extracted line.
 
@@ -214,8 +232,7 @@ def line_reconciliation(wh_before: dict[str, DataFrame], messages: DataFrame) ->
     loaded and already has that LineNo; else ``added``.  LIN segments of files
     without an order number are ``skipped`` (orders 0).
     """
-    unique = messages.dropDuplicates(["file", "content"])
-    parsed = edi.parse_messages(edi_scan(unique))
+    parsed = parse_batch(distinct_deliveries(messages), strict=False).df
     problems = order_problems(parsed).select("ExternalOrderNo").distinct().withColumn("_aside", F.lit(True))
     lines = edi.lines_of(parsed).select("ExternalOrderNo", "LineNo")
     loaded = (

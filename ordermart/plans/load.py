@@ -14,6 +14,7 @@ a stop completes the load because only missing orders and lines are added.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -181,8 +182,8 @@ def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dic
     return {"Customer": customers, "Product": products, "Order": fresh, "OrderLine": lines}
 
 
-def write_deltas(wh: Warehouse, deltas: dict[str, DataFrame], interrupt_after: str | None = None, run=None) -> None:
-    """Dimensions (one commit for both), then orders, then lines with the success event."""
+def write_deltas(wh: Warehouse, deltas: dict[str, DataFrame], interrupt_after: str | None = None, run=None, also=None) -> None:
+    """Dimensions (one commit for both), then orders, then lines with the success event and what ``also`` stages."""
     customers, products = wh.stage("Customer", deltas["Customer"]), wh.stage("Product", deltas["Product"])
     wh.commit([("Customer", "replace", customers), ("Product", "replace", products)])
     _stop(interrupt_after, "dimensions")
@@ -191,6 +192,7 @@ def write_deltas(wh: Warehouse, deltas: dict[str, DataFrame], interrupt_after: s
     last = [("OrderLine", "append", wh.stage("OrderLine", deltas["OrderLine"]))]
     if run is not None and interrupt_after != "lines":
         last.append(run.success_entry())
+        last += also(run.run_id) if also is not None else []
     wh.commit(last)
     _stop(interrupt_after, "lines")
 
@@ -201,17 +203,21 @@ def facts_of(wh: Warehouse) -> DataFrame:
 
 def load_incremental(
     wh: Warehouse,
-    staging: Staging,
+    staging: Staging | Callable[[], Staging],
     as_of: dt.datetime,
     validate=None,
     interrupt_after: str | None = None,
     materialize: bool = True,
+    also=None,
 ) -> LoadResult:
     """Merge a staged batch into the warehouse, adding only new orders and lines.
 
     ``validate`` runs channel-specific checks first (it raises on a problem).
     ``materialize`` checkpoints the staged batch first; callers whose batch is
-    already a short plan over a checkpoint pass False.  Returns the run id and
+    already a short plan over a checkpoint pass False.  ``staging`` may be a
+    function that prepares the batch, so that its failure is logged too.  ``also``
+    takes the run id and returns further entries for the commit that marks
+    success.  Returns the run id and
     the fact view afterwards.
     """
     wh.init()
@@ -220,9 +226,10 @@ def load_incremental(
     def work(run) -> None:
         if validate is not None:
             validate()
-        batch = staging.materialized() if materialize else staging
+        prepared = staging() if callable(staging) else staging
+        batch = prepared.materialized() if materialize else prepared
         deltas = plan_incremental(wh, batch, as_of)
-        write_deltas(wh, deltas, interrupt_after, run)
+        write_deltas(wh, deltas, interrupt_after, run, also)
 
     run_id, _ = audited(wh, as_of, schemas.MESSAGE_LOAD, work)
     return LoadResult(run_id, facts_of(wh))
