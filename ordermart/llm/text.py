@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -112,7 +112,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         at = to
 
 
-def slices(batches: Iterator[pa.RecordBatch], size: int = 4 * BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], size: int = 8 * BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches in order, cut so that each holds about ``size`` bytes of text, to bound what a task keeps in memory."""
     for batch in batches:
         _, starts = texts(batch.column(column))

@@ -19,13 +19,13 @@ _CONTRACTION = regex.compile("'(?:[stmd]|re|ve|ll)")
 
 def _kinds() -> np.ndarray:
     """For each code point the kind of word it belongs to; unassigned ones may differ between Unicode versions."""
-    points = [chr(i) if not 0xD800 <= i < 0xE000 else "\0" for i in range(0x110000)]
-    text = "".join(points)
-    kinds = np.full(len(text), _OTHER, np.uint8)
-    for kind, pattern in ((_SPACE, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
-        for m in regex.finditer(pattern, text):
-            kinds[m.start() : m.end()] = kind
-    kinds[[i for i, c in enumerate(points) if unicodedata.category(c) == "Cn"]] = _UNKNOWN
+    kinds = np.full(0x110000, _OTHER, np.uint8)
+    for plane in range(0, len(kinds), 1 << 12):  # in small parts, to save memory
+        text = "".join(chr(i) if not 0xD800 <= i < 0xE000 else "a" for i in range(plane, plane + (1 << 12)))
+        for kind, pattern in ((_SPACE, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+            for m in regex.finditer(pattern, text):
+                kinds[plane + m.start() : plane + m.end()] = kind
+        kinds[[plane + i for i, c in enumerate(text) if unicodedata.category(c) == "Cn"]] = _UNKNOWN
     return kinds
 
 
@@ -88,7 +88,7 @@ class ByteBPE:
         example = np.empty(len(distinct), np.int64)
         example[code[::-1]] = np.arange(len(code))[::-1]
         encode, known, raw = self.words.encode_ordinary, self.known, block.data.tobytes()
-        if len(known) > 2_000_000:
+        if len(known) > 300_000:
             known.clear()
         ids = []
         for digest, b, e in zip(distinct.tolist(), begin[example].tolist(), end[example].tolist(), strict=True):
