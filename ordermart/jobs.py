@@ -20,6 +20,7 @@ from ordermart.operators import checks, conform, dimensions, edi, facts, members
 from ordermart.operators.audit import run_audit
 from ordermart.operators.keys import assign_keys
 from ordermart.plans import edi_flow, flat_flow, staging
+from ordermart.plans.landing import open_warehouse
 from ordermart.plans.load import LoadInterrupted, audited
 from ordermart.session import utc, work_dir
 from ordermart.sources.csv import staging_csv_write
@@ -376,15 +377,28 @@ def merge_product_names_job(spark, folder, as_of=AS_OF):
 
 
 def append_dimensions_job(spark, folder, as_of=AS_OF):
-    """Append the conformed master feeds to both dimensions; returns the customer dimension."""
+    """Append the conformed master feeds to both dimensions, in one commit; returns the customer dimension."""
     as_of = utc(as_of)
+    wh = seeded_warehouse(spark, folder)
     party = conform.conform_types(read_table(spark, folder, "party_master"), schemas.STG_CUSTOMER, flag=False)
-    product = conform.require_conformed(
-        conform.conform_types(read_table(spark, folder, "product_master"), schemas.STG_PRODUCT), "Product"
+    product = conform.conform_types(read_table(spark, folder, "product_master"), schemas.STG_PRODUCT, flag=False)
+    customers = dimensions.append_members(wh.read("Customer"), party, schemas.CUSTOMER, as_of)
+    products = dimensions.append_members(wh.read("Product"), product, schemas.PRODUCT, as_of)
+    wh.commit([("Customer", "replace", wh.stage("Customer", customers)), ("Product", "replace", wh.stage("Product", products))])
+    return wh.read("Customer")
+
+
+def master_feeds_to_dimensions_job(spark, folder, as_of=AS_OF):
+    """Bring both dimensions up to date from the master feeds; all members afterwards."""
+    wh = seeded_warehouse(spark, folder)
+    flat_flow.refresh_dimensions(wh, read_table(spark, folder, "party_master"), read_table(spark, folder, "product_master"), utc(as_of))
+    parts = [
+        wh.read(name).withColumnsRenamed({f"{name}ID": "id", code: "code", f"{name}Name": "name"}).withColumn("kind", F.lit(name.lower()))
+        for name, code in (("Customer", "CustomerCode"), ("Product", "SKU"))
+    ]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(
+        "kind", "id", "code", "name", "City", "Country", "UoM", "ListPrice", "CreatedAt", "UpdatedAt"
     )
-    customers = dimensions.append_members(dw(spark, folder, "Customer"), party, schemas.CUSTOMER, as_of)
-    dimensions.append_members(dw(spark, folder, "Product"), product, schemas.PRODUCT, as_of)
-    return customers
 
 
 def customer_upsert_batch_job(spark, folder, as_of=AS_OF):
@@ -449,6 +463,21 @@ def edi_to_warehouse_clean_job(spark, folder, as_of=AS_OF):
     return edi_flow.edi_to_warehouse(wh, edi_flow.passing_messages(read_messages(spark, folder)), utc(as_of)).facts
 
 
+def edi_to_warehouse_append_only_job(spark, folder, as_of=AS_OF):
+    """First load of a new warehouse from the EDI files that pass validation; the fact view afterwards."""
+    wh = Warehouse(spark, work_dir(spark, "warehouse"), new=True)
+    return edi_flow.edi_to_warehouse_append_only(wh, edi_flow.passing_messages(read_messages(spark, folder)), utc(as_of))
+
+
+def bi_views_after_load_job(spark, folder, as_of=AS_OF):
+    """The three views joined by a session that only opens the warehouse, after a quarantining load."""
+    wh = seeded_warehouse(spark, folder)
+    edi_flow.edi_to_warehouse_quarantine(wh, read_messages(spark, folder), utc(as_of))
+    reader = spark.newSession()
+    open_warehouse(reader, wh.root)
+    return reports.sales_with_names(*(reader.table(view) for view in ("vFactSales", "vDimCustomer", "vDimProduct")))
+
+
 def edi_to_warehouse_job(spark, folder, as_of=AS_OF):
     """Strict EDI load with placeholder masters; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
@@ -626,7 +655,17 @@ def top_products_by_net_sales_job(spark, folder, k: int = 10):
 
 def monthly_net_sales_job(spark, folder):
     """Net sales per month of order date and currency."""
-    return reports.monthly_net_sales(facts_view(spark, folder), dw(spark, folder, "Order"))
+    return reports.monthly_net_sales(dw(spark, folder, "Order"), dw(spark, folder, "OrderLine"))
+
+
+def buyer_retention_by_cohort_job(spark, folder):
+    """Buyers who order again, by month of their first order."""
+    return reports.buyer_retention_by_cohort(dw(spark, folder, "Order"))
+
+
+def products_ordered_together_job(spark, folder):
+    """Pairs of products with common orders."""
+    return reports.products_ordered_together(facts_view(spark, folder), dw(spark, folder, "Product"))
 
 
 def order_totals_job(spark, folder):

@@ -19,7 +19,7 @@ from ordermart.operators import edi
 from ordermart.operators.conform import conform_types, require_conformed
 from ordermart.operators.facts import register_views
 from ordermart.operators.joins import maybe_broadcast
-from ordermart.plans.load import LoadResult, Staging, load_incremental
+from ordermart.plans.load import LoadResult, Staging, load_append_only, load_incremental
 from ordermart.session import Materialized, checkpoint_root, cut, materialize, utc
 from ordermart.sources.edi import distinct_deliveries, edi_scan
 from ordermart.sources.warehouse import Warehouse
@@ -122,6 +122,19 @@ def edi_to_warehouse(
     return result
 
 
+def edi_to_warehouse_append_only(wh: Warehouse, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Extract ``messages`` and append their members, orders and lines as they are.
+
+    For the first load of a warehouse: members are those found in the messages, and
+    any key that is already there fails the load, which then changes nothing.
+    Returns the fact view afterwards.
+    """
+    parsed = parse_batch(messages, strict=True).df
+    facts = load_append_only(wh, staging_from_parsed(parsed, PARSED), utc(as_of))
+    expose_views(wh)
+    return facts
+
+
 @dataclass
 class QuarantineResult:
     run_id: int

@@ -20,6 +20,7 @@ def run_from_landing(
     masters: str = edi_flow.PLACEHOLDER,
     given: tuple[DataFrame, DataFrame] | None = None,
     quarantine: bool = False,
+    append_only: bool = False,
 ) -> DataFrame:
     """Read every ``*.edi`` file directly in ``landing_dir`` and load it into the warehouse.
 
@@ -27,11 +28,27 @@ def run_from_landing(
     setting failing orders aside with ``quarantine``), registers
     ``vDimCustomer``, ``vDimProduct`` and ``vFactSales`` and returns the fact view.
     ``masters`` is ``"placeholder"`` (the default), ``"parsed"`` or ``"given"``
-    with ``given`` = (party master, product master) as text tables.
+    with ``given`` = (party master, product master) as text tables. ``append_only``
+    is for a first load: members, orders and lines are appended without looking for
+    existing ones, and a repeated key fails the load.
     """
+    if append_only and (quarantine or masters != edi_flow.PLACEHOLDER):
+        raise ValueError("An append-only load takes the members from the messages and sets nothing aside")
     wh = Warehouse(spark, warehouse_root)
     wh.init()
     messages = spread(read_edi_dir(spark, landing_dir))
+    if append_only:
+        return edi_flow.edi_to_warehouse_append_only(wh, messages, as_of)
     if quarantine:
         return edi_flow.edi_to_warehouse_quarantine(wh, messages, as_of).facts
     return edi_flow.edi_to_warehouse(wh, messages, as_of, masters=masters, given=given).facts
+
+
+def open_warehouse(spark: SparkSession, warehouse_root: str) -> Warehouse:
+    """Open a loaded warehouse by its folder and register its three reporting views in this session.
+
+    The views show the latest load at the time of the call, whichever session ran it.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    edi_flow.expose_views(wh)
+    return wh

@@ -6,9 +6,10 @@ appended, so rerunning a batch adds nothing.  ``load_append_only`` is the
 second mode: members, orders and lines are appended as they are and any
 repeated key fails the load.
 
-Both run every check before the first write.  Writes then go dimensions
-first, orders next, lines last; each is a separate commit, and a rerun after
-a stop completes the load because only missing orders and lines are added.
+Both run every check before the first write.  The incremental load then writes
+dimensions first, orders next, lines last; each is a separate commit, and a rerun
+after a stop completes the load because only missing orders and lines are added.
+The append-only load commits everything at once.
 """
 
 from __future__ import annotations
@@ -241,8 +242,9 @@ def load_append_only(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> Dat
     Staged customers and products are appended with all attributes; every
     header becomes an order (unknown codes give NULL ids, a NULL buyer fails);
     every line with a known order and SKU becomes an order line.  Any key that
-    would then occur twice fails the load before anything is written.  No
-    audit row is written.  Returns the fact view afterwards.
+    would then occur twice fails the load before anything is written.  All four
+    tables change in one commit, so a stopped load changes nothing and can be
+    run again.  No audit row is written.  Returns the fact view afterwards.
     """
     wh.init()
     as_of = utc(as_of)
@@ -265,8 +267,11 @@ def load_append_only(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> Dat
     raise_if_any(check_unique(both_lines, ["OrderID", "LineNo"]), "Order line key would occur twice")
     lines = assign_keys(lines, ["OrderID", "LineNo"], "OrderLineID", wh.max_id("OrderLine", "OrderLineID"))
 
-    wh.replace("Customer", customers)
-    wh.replace("Product", products)
-    wh.append("Order", fresh)
-    wh.append("OrderLine", lines)
+    written = [
+        ("Customer", "replace", wh.stage("Customer", customers)),
+        ("Product", "replace", wh.stage("Product", products)),
+        ("Order", "append", wh.stage("Order", fresh)),
+        ("OrderLine", "append", wh.stage("OrderLine", lines)),
+    ]
+    wh.commit(written)
     return facts_of(wh)

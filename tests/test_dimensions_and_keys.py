@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from ordermart import schemas
+from ordermart import jobs, schemas
 from ordermart.functions import utf16_prefix
 from ordermart.operators.dimensions import (
     append_members,
@@ -14,6 +14,9 @@ from ordermart.operators.dimensions import (
     upsert_products,
 )
 from ordermart.operators.keys import assign_keys
+from ordermart.plans.flat_flow import refresh_dimensions
+from ordermart.session import work_dir
+from ordermart.sources.warehouse import Warehouse
 
 AS_OF = dt.datetime(2025, 3, 1)
 OLD = dt.datetime(2024, 1, 1)
@@ -153,3 +156,32 @@ def test_assign_keys_on_two_columns(spark):
     df = spark.createDataFrame([(2, 1), (1, 10), (1, 2)], "o bigint, n int")
     got = sorted((r.o, r.n, r.i) for r in assign_keys(df, ["o", "n"], "i", 0).collect())
     assert got == [(1, 2, 1), (1, 10, 2), (2, 1, 3)]
+
+
+def test_master_feeds_overwrite_members_and_set_problem_codes_aside(spark):
+    wh = Warehouse(spark, work_dir(spark, "feeds"), new=True)
+    wh.init()
+    wh.replace("Customer", customers(spark, [(3, "A", "Alpha", "Bonn", "DE", OLD, None), (4, "C", "Gamma", "Rome", "IT", OLD, None)]))
+    wh.replace("Product", products(spark, [(7, "S1", "Sock", "PR", Decimal("1"), OLD, None)]))
+    party = spark.createDataFrame([("A", "Alef", "", "FR"), ("A", "Alef", "", "FR"), ("B", "Beta", "", ""), ("C", "x", "", ""), ("C", "y", "", "")],
+                                  schemas.STG_CUSTOMER.text_schema())
+    product = spark.createDataFrame([("S1", "Socks", "", ""), ("S2", "Shoe", "", "2.5"), ("S3", "Hat", "", "n/a")], schemas.STG_PRODUCT.text_schema())
+    refresh_dimensions(wh, party, product, AS_OF)
+    assert sorted(tuple(r) for r in wh.read("Customer").collect()) == [
+        (3, "A", "Alef", None, "FR", OLD, AS_OF), (4, "C", "Gamma", "Rome", "IT", OLD, None), (5, "B", "Beta", None, None, AS_OF, None)]
+    assert sorted(tuple(r) for r in wh.read("Product").collect()) == [
+        (7, "S1", "Socks", "PR", None, OLD, AS_OF), (8, "S2", "Shoe", "EA", Decimal("2.5000"), AS_OF, None)]
+    assert sorted((r.source, r.key, r.reason) for r in wh.read("Quarantine").collect()) == [("customer", "C", "duplicate"), ("product", "S3", "conversion")]
+
+
+def test_master_feeds_are_appended_to_both_dimensions(spark, scratch):
+    tables = {
+        "dw_customer": customers(spark, [(1, "A", "Alpha", None, None, OLD, None)]), "dw_product": products(spark, []),
+        "dw_order": spark.createDataFrame([], schemas.WAREHOUSE["Order"].schema), "dw_order_line": spark.createDataFrame([], schemas.WAREHOUSE["OrderLine"].schema),
+        "party_master": spark.createDataFrame([("B", "Beta", "Oslo", "")], schemas.STG_CUSTOMER.text_schema()),
+        "product_master": spark.createDataFrame([("S", "Sock", "PR", "n/a")], schemas.STG_PRODUCT.text_schema()),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    got = jobs.append_dimensions_job(spark, scratch, AS_OF)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "A", "Alpha", None, None, OLD, None), (2, "B", "Beta", "Oslo", None, AS_OF, None)]

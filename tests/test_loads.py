@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.operators.audit import run_audit
 from ordermart.plans import edi_flow
+from ordermart.plans.landing import open_warehouse
 from ordermart.plans.load import LoadInterrupted, Staging, load_append_only, load_incremental
 from ordermart.sources.warehouse import Warehouse
 from samples import ORDERS_1, ORDERS_2, messages, order
@@ -188,6 +189,27 @@ def test_append_only_mode_keeps_attributes_and_fails_on_rerun(spark):
     assert wh.read("Order").count() == 1
 
 
+def test_stopped_append_only_load_changes_nothing_and_can_be_rerun(spark, samples, monkeypatch):
+    wh = fresh_warehouse(spark)
+    stage = wh.stage
+
+    def stop_at_lines(table, df):
+        if table == "OrderLine":
+            raise RuntimeError("stopped")
+        return stage(table, df)
+
+    monkeypatch.setattr(wh, "stage", stop_at_lines)
+    with pytest.raises(RuntimeError, match="stopped"):
+        edi_flow.edi_to_warehouse_append_only(wh, samples, T1)
+    assert [wh.read(t).count() for t in ("Customer", "Product", "Order")] == [0, 0, 0]
+    monkeypatch.undo()
+    edi_flow.edi_to_warehouse_append_only(wh, samples, T1)
+    # Another session finds the views by the warehouse's folder.
+    reader = spark.newSession()
+    open_warehouse(reader, wh.root)
+    assert reader.sql("SELECT SUM(NetAmount) AS t FROM vFactSales JOIN vDimCustomer ON BuyerID = CustomerID").first().t == Decimal("179.90")
+
+
 def test_append_only_unknown_buyer_fails(spark):
     wh = fresh_warehouse(spark)
     st = typed_staging(spark, [("A", dt.date(2025, 1, 1), "C9", None, None)], [])

@@ -196,6 +196,19 @@ def test_flat_and_audit_reports_match_duckdb(spark, data_dir, scale):
         assert got == want, job.__name__
 
 
+def test_buyer_retention_counts_each_buyer_once_a_month(spark):
+    placed = [(1, 2024, 12), (1, 2024, 12), (1, 2025, 2), (2, 2024, 12), (3, 2025, 2), (None, 2025, 2)]
+    orders = spark.createDataFrame([(b, dt.date(y, m, 9)) for b, y, m in placed], "BuyerID bigint, OrderDate date")
+    got = sorted(tuple(r) for r in reports.buyer_retention_by_cohort(orders).collect())
+    assert got == [(dt.date(2024, 12, 1), 0, 2, 2, 1.0), (dt.date(2024, 12, 1), 2, 1, 2, 0.5), (dt.date(2025, 2, 1), 0, 1, 1, 1.0)]
+
+
+def test_products_ordered_together_match_duckdb(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = sorted(tuple(r) for r in jobs.products_ordered_together_job(spark, folder).drop("lift").collect())
+    assert got == sorted(duck(folder, DW).execute(reports.PRODUCTS_ORDERED_TOGETHER_SQL).fetchall())
+
+
 def test_approximate_reports_stay_within_their_bounds(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     est = {r.month: (r.orders, r.buyers_estimate) for r in jobs.approx_distinct_buyers_by_month_job(spark, folder).collect()}
