@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,11 +107,6 @@ def encode_words(words: list[str], model: Pieces) -> list[list[int]]:
     return out
 
 
-def _split(text: str) -> list[str]:
-    """Words that each begin with their space; one space is put before the text."""
-    return [" " + w for w in text.split(" ")]
-
-
 def encode(text: Column, path: str) -> Column:
     """The ids of the best-scoring pieces for each text: the highest sum of piece scores, word by word.
 
@@ -124,23 +118,17 @@ def encode(text: Column, path: str) -> Column:
         model, known = pieces(path), {}
         for column in texts:
             out = []
-            rows = column.to_pylist()
-            for first in range(0, len(rows), 1000):
-                split = [None if x is None else _split(x) for x in rows[first : first + 1000]]
-                code, distinct = pd.factorize(np.array([w for x in split if x is not None for w in x], object))
-                new = [w for w in distinct if w not in known]
-                if len(known) > 1_000_000:
+            for first in range(0, len(column), 1000):
+                split = [None if x is None else x.split(" ") for x in column.slice(first, 1000).to_pylist()]
+                if len(known) > 400_000:
                     known.clear()
-                    new = list(distinct)
-                known.update(zip(new, (np.array(i, np.int32) for i in encode_words(new, model)), strict=True))
-                ids, at = [known[w] for w in distinct], 0
-                for x in split:
-                    if x is None:
-                        out.append(None)
-                        continue
-                    out.append(np.concatenate([ids[k] for k in code[at : at + len(x)]]))
-                    at += len(x)
-            yield pa.array(out, pa.list_(pa.int32()))
+                new = list({w for words in split if words for w in words}.difference(known))
+                # Each word begins with its space; so one space is put before the text.
+                known.update(zip(new, (np.array(i, np.int32).tobytes() for i in encode_words([" " + w for w in new], model)), strict=True))
+                out += [None if words is None else b"".join(map(known.__getitem__, words)) for words in split]
+            starts = np.cumsum([0, *(len(x or b"") // 4 for x in out)], dtype=np.int32)
+            ids = np.frombuffer(b"".join(x or b"" for x in out), np.int32)
+            yield pa.ListArray.from_arrays(pa.array(starts), pa.array(ids), mask=pa.array([x is None for x in out], pa.bool_()))
 
     return F.arrow_udf(run_type(run), "array<int>")(text)
 
