@@ -27,7 +27,7 @@ def _shortened(docs: DataFrame, columns: list[str], removed: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without runs of lines that an earlier one holds."""
+    """Documents without the lines that came before."""
     return _shortened(drop_repeated_lines(docs), docs.columns, "removed_lines")
 
 

@@ -1,4 +1,4 @@
-"""Removal of runs of lines that an earlier document already holds, by winnowing."""
+"""Removal of lines that came before, in an earlier document or the same one."""
 
 from __future__ import annotations
 
@@ -9,89 +9,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.repeats import with_columns
-from ordermart.llm.text import mix
-from ordermart.session import cut
+from ordermart.llm import repeats
+from ordermart.llm.text import Block, blocks, mix
 
 
-def fingerprints(lines: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and digests of the least of every ``window`` neighbouring runs of ``gram`` lines.
+def line_keys(block: Block, least_words: int, least_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, position and key of all that is looked up for the lines of a block.
 
-    Fewer lines than ``gram`` make one fingerprint of them all, which only equals
-    that of such a text.
+    Lines are counted without blank ones. Position ``2 * n`` stands for line ``n``
+    alone, and ``2 * n + 1`` for lines ``n`` and ``n + 1``. A line of fewer words and
+    bytes than the least counts only with a neighbour, or as the whole text.
     """
-    n = min(gram, len(lines))
-    if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = np.full(len(lines) - n + 1, gram - n, np.uint64)
-    for k in range(n):
-        grams = mix(grams + lines[k : len(lines) - n + 1 + k])
-    around = np.lib.stride_tricks.sliding_window_view(grams, min(window, len(grams)))
-    at = np.unique(np.arange(len(around)) + around.argmin(axis=1))
-    return at, grams[at]
-
-
-def match(lines: np.ndarray, at: int, source: np.ndarray, source_at: int) -> tuple[int, int]:
-    """The run of equal lines around two equal ones, as begin and end in ``lines``."""
-    back = min(at, source_at)
-    before = lines[at - back : at] != source[source_at - back : source_at]
-    ahead = min(len(lines) - at, len(source) - source_at)
-    after = lines[at : at + ahead] != source[source_at : source_at + ahead]
-    return at - (int(before[::-1].argmax()) if before.any() else back), at + (int(after.argmax()) if after.any() else ahead)
-
-
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 2, window: int = 2) -> DataFrame:
-    """Delete from each text the runs of ``gram`` or more lines that came before, in the order of ``id_col``.
-
-    Blank lines are passed over. Of any run of ``gram + window - 1`` lines that
-    occurs twice, at least one fingerprint is selected in both places. Each is
-    joined to the first place that has it, and the match is extended both ways.
-    Every deleted line has an equal one earlier, so the first always stays.
+    begin, end = block.words()
+    cuts = np.unique(np.concatenate([block.starts[:-1], np.flatnonzero(block.data == 10) + 1]))
+    line = np.searchsorted(cuts, begin, side="right") - 1
+    first = np.flatnonzero(repeats.first_of_groups(line))
+    last = np.append(first[1:], len(begin))[: len(first)]
+    after = np.append(cuts[1:], len(block.data))[line[first]]
+    digest = block.digests(cuts[line[first]], after - (block.data[after - 1] == 10))
+    doc = block.doc_of(begin[first])
+    at = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    long = (last - first >= least_words) | (end[last - 1] - begin[first] >= least_bytes)
+    followed = np.append(doc[1:] == doc[:-1], False)[: len(doc)]
+    whole = ~long & ~followed & (at == 0)
+    pair = np.flatnonzero(followed & ~(long & np.append(long[1:], True)[: len(doc)]))
+    return (np.concatenate([doc[long], doc[whole], doc[pair]]), np.concatenate([2 * at[long], 2 * at[whole], 2 * at[pair] + 1]),
+            np.concatenate([digest[long], mix(digest[whole] + np.uint64(1)), mix(mix(digest[pair]) + digest[pair + 1])]))
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3, least_bytes: int = 24) -> DataFrame:
+    """Delete from each text the lines that came before, in the order of ``id_col``.
+
+    A line of ``least_words`` words or ``least_bytes`` bytes goes wherever it occurs
+    again. A shorter one, such as a bracket or a heading, goes only where it repeats
+    together with the line before or after it, or as the whole text. Blank lines are
+    passed over. Every deleted line has an equal one earlier, so the first always stays.
     Returns every row and column of ``docs`` with the shortened text, and
     ``removed_lines`` (replacing a column of that name).
 
     NULL and empty texts stay as they are. A NULL id comes before all others. Rows
     repeated exactly count as one document.
     """
-    row_id = F.xxhash64(F.col(id_col), F.col(text_col))
-    words = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    lines = cut(docs.select(F.col(id_col).cast("long").alias("id"), row_id.alias("row_id"), F.transform(words, lambda x: F.xxhash64(x)).alias("lines"))
-                .where(F.size("lines") > 0).dropDuplicates(["row_id"]), "lines")
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [fingerprints(x.values.to_numpy().view(np.uint64), gram, window) for x in batch.column("lines")]
-            n = [len(at) for at, _ in found]
-            if sum(n):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(batch.column("row_id").to_numpy(), n)), batch.column("id").take(pa.array(np.repeat(np.arange(len(n)), n))),
-                    pa.array(np.concatenate([at for at, _ in found])), pa.array(np.concatenate([k for _, k in found]).view(np.int64))], names=["row_id", "id", "at", "key"])
-
-    marks = cut(lines.mapInArrow(select, "row_id long, id long, at long, key long"), "fingerprints")
-    first = marks.groupBy("key").agg(F.min(F.struct("id", "row_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "key", F.col("first.row_id").alias("source"), F.col("first.at").alias("source_at"))
-    places = marks.join(first, "key").where((F.col("row_id") != F.col("source")) | (F.col("at") != F.col("source_at")))
-
-    def extend(own: pa.Array, at: pa.Array, source: pa.Array, source_at: pa.Array) -> pa.Array:
-        runs = [match(a.values.to_numpy(), i, b.values.to_numpy(), j) for a, i, b, j in zip(own, at.to_pylist(), source, source_at.to_pylist(), strict=True)]
-        return pa.array([{"begin": b, "end": e} for b, e in runs], pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 
-    runs = (places.join(lines.select("row_id", F.col("lines").alias("own")), "row_id")
-            .join(lines.select(F.col("row_id").alias("source"), F.col("lines").alias("other")), "source")
-            .select("row_id", F.arrow_udf(extend, "struct<begin int, end int>")("own", "at", "other", "source_at").alias("run"))
-            .groupBy("row_id").agg(F.collect_set("run").alias("runs")))
+    def keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for block in blocks(batch.column("text")):
+            doc, at, key = line_keys(block, least_words, least_bytes)
+            yield doc + block.first, at, key
 
-    def shorten(text: pa.Array, runs: pa.Array) -> pa.Array:
+    def shorten(text: pa.Array, found: pa.Array) -> pa.Array:
         out, removed = text.to_pylist(), [0] * len(text)
-        for i in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist():
+        for i in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)).tolist():
             split = out[i].split("\n")
             solid = np.array([k for k, x in enumerate(split) if x.strip(" \t\n\v\f\r")])
+            at = repeats.unpack(found[i].as_py())
+            lines = np.union1d(at // 2, at[at % 2 == 1] // 2 + 1)
             gone = np.zeros(len(split), bool)
-            for run in runs[i].as_py():
-                gone[solid[run["begin"]] : solid[run["end"] - 1] + 1] = True
-            out[i], removed[i] = "\n".join(x for x, g in zip(split, gone, strict=True) if not g), int(gone[solid].sum())
+            gone[solid[lines]] = True
+            # Blank lines between two deleted ones go with them.
+            for a, b in zip(lines[:-1], lines[1:], strict=True):
+                if b == a + 1:
+                    gone[solid[a] : solid[b]] = True
+            out[i], removed[i] = "\n".join(x for x, g in zip(split, gone, strict=True) if not g), len(lines)
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
-    rows = docs.select(F.struct("*").alias("doc"), row_id.alias("row_id")).join(runs, "row_id", "left")
+    found = repeats.repeated_positions(repeats.with_row_id(docs, id_col, text_col), keys, later_only=True)
     short = F.arrow_udf(shorten, "text string, removed long")
-    return with_columns(rows.select("doc", short(F.col(f"doc.`{text_col}`"), "runs").alias("new")), {text_col: "text", "removed_lines": "removed"})
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_id"))
+    joined = rows.join(found, "row_id", "left").select("doc", short(F.col(f"doc.`{text_col}`"), "found").alias("new"))
+    return repeats.with_columns(joined, {text_col: "text", "removed_lines": "removed"})

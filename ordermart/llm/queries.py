@@ -59,7 +59,7 @@ def suffix_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier one holds, and how many lines were removed."""
+    """Every document without the lines that came before, and how many lines were removed."""
     return line_dedup.drop_repeated_lines(documents(spark, folder)).select("doc_id", "removed_lines", "text")
 
 

@@ -109,6 +109,18 @@ def test_line_dedup_deletes_later_runs_only(spark):
                    8: ("\n \n", 0), None: ("q\nr\ns", 0), 9: ("z", 3)}
 
 
+def test_line_dedup_finds_single_lines_between_new_neighbours(spark, docs, rows):
+    notice, plain = "All rights reserved by the owner.", "没有空格的一行文字也算长"
+    texts = {1: f"a\n{notice}\nb\n}}", 2: f"c\n{notice}\nd", 3: f"{notice}\ne\n}}", 4: f"{plain}\nf", 5: f"g\n\n{plain}\n\nh\n{plain}",
+             6: "k\nl", 7: "l\nm", 8: "k\nl\nm"}
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {
+        1: (texts[1], 0), 2: ("c\nd", 1), 3: ("e\n}", 1), 4: (texts[4], 0), 5: ("g\n\n\nh", 2), 6: ("k\nl", 0), 7: ("l\nm", 0), 8: ("", 3)}
+    # No line of three words or more is left twice, and none is lost.
+    left = Counter(x for r in line_dedup.drop_repeated_lines(docs.distinct()).collect() for x in (r.text or "").split("\n") if len(WORD.findall(x)) > 2)
+    assert left == Counter({x for r in rows for x in (r[1] or "").split("\n") if len(WORD.findall(x)) > 2})
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.drop_repeated_strings(empty).count() == 0
