@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.text import kept, mix
 
 SPACE = "▁"
-_UNKNOWN = -1e6  # the score of a character that only its bytes can spell
+_PENALTY = 10.0  # how far a character that only its bytes can spell scores below the lowest piece
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,12 +28,14 @@ class Pieces:
         self.text = [model.id_to_piece(i) for i in range(size)]
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.byte_of = {int(i): b for b, i in enumerate(self.byte_ids)}
-        # Runs of spaces are spelled one by one, since each space begins a word.
-        plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) and SPACE not in self.text[i][1:]]
+        # Texts are cut before each run of spaces, so a piece with a space after other characters never fits.
+        plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
+                 and SPACE not in self.text[i].lstrip(SPACE)]
         keys = np.array([_key(self.text[i]) for i in plain], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(plain)[order]
         self.scores = np.array([model.get_score(int(i)) for i in self.ids], np.float64)
+        self.unknown = self.scores.min() - _PENALTY
         self.longest = max(len(self.text[i]) for i in plain)
 
 
@@ -72,8 +75,8 @@ def best_paths(words: np.ndarray, model: Pieces) -> list[list[int]]:
         top = score.argmax(axis=0)
         every = np.arange(count)
         best[end], came[end], piece[end] = score[top, every], first + top, model.ids[at[top, every]]
-        alone = best[end - 1] + _UNKNOWN > best[end]
-        best[end, alone], came[end, alone], piece[end, alone] = best[end - 1, alone] + _UNKNOWN, end - 1, -1 - words[alone, end - 1].astype(np.int64)
+        alone = best[end - 1] + model.unknown > best[end]
+        best[end, alone], came[end, alone], piece[end, alone] = best[end - 1, alone] + model.unknown, end - 1, -1 - words[alone, end - 1].astype(np.int64)
         if first:
             prefixes[first - 1] = prefixes[0][:0]
     # Follow the backpointers of all words at once.
@@ -107,6 +110,13 @@ def encode_words(words: list[str], model: Pieces) -> list[list[int]]:
     return out
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, each with the run of spaces before it; one space is put before the text."""
+    if "  " in text or text[:1] in ("", " ") or text[-1] == " ":
+        return re.findall(" +[^ ]*", " " + text)
+    return [" " + w for w in text.split(" ")]
+
+
 def encode(text: Column, path: str) -> Column:
     """The ids of the best-scoring pieces for each text: the highest sum of piece scores, word by word.
 
@@ -119,12 +129,11 @@ def encode(text: Column, path: str) -> Column:
         for column in texts:
             out = []
             for first in range(0, len(column), 1000):
-                split = [None if x is None else x.split(" ") for x in column.slice(first, 1000).to_pylist()]
+                split = [None if x is None else split_words(x) for x in column.slice(first, 1000).to_pylist()]
                 if len(known) > 400_000:
                     known.clear()
                 new = list({w for words in split if words for w in words}.difference(known))
-                # Each word begins with its space; so one space is put before the text.
-                known.update(zip(new, (np.array(i, np.int32).tobytes() for i in encode_words([" " + w for w in new], model)), strict=True))
+                known.update(zip(new, (np.array(i, np.int32).tobytes() for i in encode_words(new, model)), strict=True))
                 out += [None if words is None else b"".join(map(known.__getitem__, words)) for words in split]
             starts = np.cumsum([0, *(len(x or b"") // 4 for x in out)], dtype=np.int32)
             ids = np.frombuffer(b"".join(x or b"" for x in out), np.int32)

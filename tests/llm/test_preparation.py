@@ -76,6 +76,26 @@ def test_best_paths_match_all_splits():
         assert sum(score[i] for i in found) == best(word.replace(" ", "▁"))
 
 
+def test_ids_are_the_best_path_over_the_whole_text(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    score = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+
+    def best(text):
+        sums = [0.0]
+        for end in range(1, len(text) + 1):
+            sums.append(max(sums[k] + score.get(text[k:end], -np.inf) for k in range(end)))
+        return sums[-1]
+
+    texts = ["ñado", "ça va", "a  b", "x     ", "   if", "", " ", "die  Straße ßa ", " " * 40 + "êt"]
+    got = {r.text: [model.id_to_piece(i) for i in r.ids] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", sentencepiece.encode(F.col("text"), path).alias("ids")).collect()}
+    assert {t: sum(score.get(x, -np.inf) for x in got[t]) for t in texts} == {t: best("▁" + t.replace(" ", "▁")) for t in texts}
+    assert got["ñado"][0] == "▁" and got["x     "] == ["▁x", "▁▁▁▁▁"] and got[""] == ["▁"]
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
