@@ -29,7 +29,7 @@ class Rule:
 
 
 RULES = (
-    Rule("n_words", least=10, most=1_000_000),
+    Rule("n_words", least=10),
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbols_per_word", most=0.1),
     Rule("shouts_per_word", most=0.5),

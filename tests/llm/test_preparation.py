@@ -38,6 +38,12 @@ def test_quality_counts_match_a_plain_count(docs):
     assert quality_rules.keep_good(docs).columns == docs.columns and quality_rules.keep_good(docs).count() == 2
 
 
+def test_length_alone_rejects_no_text(spark):
+    counts = spark.sql("""select 5000000L n_words, 25000000L word_chars, 0L n_symbols, 0L n_shouts, 900000L n_stop_words,
+                          0L n_dup_lines, 90000L n_lines, 0L n_repeat_words""")
+    assert counts.where(quality_rules.verdict()).count() == 1
+
+
 def test_quality_rules_run_no_python(docs):
     plan = quality_rules.keep_good(docs)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
