@@ -12,7 +12,7 @@ from ordermart.llm.ngram_join import link_documents
 from ordermart.llm.packing import pack
 from ordermart.llm.quality_rules import keep_good
 from ordermart.llm.substring_dedup import drop_repeated_substrings
-from ordermart.session import work_dir
+from ordermart.session import cut, work_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,7 +22,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def _shortened(docs: DataFrame, columns: list[str], removed: str) -> DataFrame:
     """Shortened documents with their new length; those of which no word is left go."""
-    left = docs.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    # The one-element generator keeps the filter from being pushed below the shortening, which would then run twice.
+    left = docs.select(F.inline(F.array(F.struct("*")))).where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(columns)
 
 
@@ -32,9 +33,22 @@ def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    others = link_documents(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates: that with the smallest id.
+
+    Rows are told apart by id and text, so texts that share an id are judged each on
+    its own. Of rows repeated exactly one stays. Texts without words all stay.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = link_documents(keyed, "row_key").where("n_shingles > 0").groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.first("component_id").alias("component"), F.count(F.lit(1)).alias("copies"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    ids = keyed.select("row_key", "doc_id").distinct()
+    sized = cut(groups.join(ids, "row_key").select("row_key", "component", "copies", rank.alias("rank")), "groups")
+    first = sized.groupBy("component").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    judged = cut(sized.join(first, "component", "left").select(
+        "row_key", (F.coalesce(F.col("first.row_key"), "row_key") == F.col("row_key")).alias("stays"), "copies").where("not stays or copies > 1"), "repeats")
+    once = keyed.join(judged.where("stays"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(judged, "row_key", "left_anti").union(once).select(docs.columns)
 
 
 def passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from ordermart.llm import line_dedup, ngram_join, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id long, text string, lang string, row_id long, doc string, removed long"
@@ -121,6 +122,16 @@ def test_line_dedup_finds_single_lines_between_new_neighbours(spark, docs, rows)
     assert left == Counter({x for r in rows for x in (r[1] or "").split("\n") if len(WORD.findall(x)) > 2})
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(3)
+    a, b, c, d = (some_text(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a + " x"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, " "), (4, " "), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter([(1, a), (2, b), (3, c), (None, d), (4, " "), (4, " "), (5, None)])
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.drop_repeated_strings(empty).count() == 0
