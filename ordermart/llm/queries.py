@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import fingerprints, line_dedup, ngram_join, packing, quality_rules, sentencepiece, substring_dedup, suffix_dedup, warc
+from ordermart.llm import fingerprints, line_dedup, ngram_join, packing, quality_rules, sentencepiece, substring_dedup, suffix_dedup, vector_graph, warc
 from ordermart.session import work_dir
 
 
@@ -68,3 +68,9 @@ def sentencepiece_job(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = documents(spark, folder).select("doc_id", sentencepiece.encode(F.col("text"), path).alias("ids"))
     return encoded.select("doc_id", "ids", sentencepiece.decode(F.col("ids"), path).alias("decoded"))
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings for one in fifty of them, found by a graph index."""
+    vectors = vector_graph.usable(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    return vector_graph.search(vector_graph.build_index(vectors), vectors.where("id % 50 = 0"))
