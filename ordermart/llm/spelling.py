@@ -152,7 +152,7 @@ def group_variants(words: DataFrame, times: int = 5) -> DataFrame:
     itself if it has none. NULL and empty words are left out; an empty table gives an
     empty result.
     """
-    given = words.where("word <> ''").select(F.col("word").alias("key"), F.col("n").cast("long").alias("n"))
+    given = cut(words.where("word <> ''").select(F.col("word").alias("key"), F.col("n").cast("long").alias("n")), "words")
     forward = cut(numbered_nodes(given, named=True), "prefixes").withColumnsRenamed({"key": "word", "nodes": "prefixes"})
     backward = numbered_nodes(forward.select(F.reverse("word").alias("key"), "id")).select("id", F.col("nodes").alias("suffixes"))
     near = near_words(forward.join(backward, "id"))
