@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.operators import checks, conform, dimensions, edi, facts, members, monitoring, reports
+from ordermart.operators import checks, conform, dimensions, edi, facts, members, monitoring, reports, summary
 from ordermart.operators.audit import run_audit
 from ordermart.operators.keys import assign_keys
 from ordermart.plans import edi_flow, flat_flow, staging
 from ordermart.plans.landing import open_warehouse
-from ordermart.plans.load import LoadInterrupted, audited
+from ordermart.plans.load import LoadInterrupted, audited, start_monthly_summary
+from ordermart.plans.views import publish_views
 from ordermart.session import utc, work_dir
 from ordermart.sources.csv import staging_csv_write
 from ordermart.sources.edi import edi_scan
 from ordermart.sources.tables import read_messages, read_table
 from ordermart.sources.warehouse import Warehouse, conform_to, table_spec
-from ordermart.streaming import edi_stream, run_log_stream
+from ordermart.streaming import edi_stream, run_log_stream, warehouse_stream
 
 # The run time stamped on rows written by the jobs unless a caller passes one.
 AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -470,14 +471,23 @@ def edi_to_warehouse_append_only_job(spark, folder, as_of=AS_OF):
 
 
 def bi_views_after_load_job(spark, folder, as_of=AS_OF):
-    """The three views joined by a session that only opens the warehouse, after a quarantining load."""
+    """The three views joined by a session that opened the warehouse before a quarantining load and took no part in it."""
     wh = seeded_warehouse(spark, folder)
-    edi_flow.edi_to_warehouse_quarantine(wh, read_messages(spark, folder), utc(as_of))
+    publish_views(wh)
     reader = spark.newSession()
     open_warehouse(reader, wh.root)
+    edi_flow.edi_to_warehouse_quarantine(wh, read_messages(spark, folder), utc(as_of))
     return reports.sales_with_names(*(reader.table(view) for view in ("vFactSales", "vDimCustomer", "vDimProduct")))
 
 
+def monthly_summary_kept_current_job(spark, folder, as_of=AS_OF):
+    """Monthly sales and active buyers, summarised before a quarantining load and kept current by it."""
+    wh = seeded_warehouse(spark, folder)
+    start_monthly_summary(wh)
+    edi_flow.edi_to_warehouse_quarantine(wh, read_messages(spark, folder), utc(as_of))
+    return summary.merged(wh.read("MonthlySales"))
+
+
 def edi_to_warehouse_job(spark, folder, as_of=AS_OF):
     """Strict EDI load with placeholder masters; the fact view afterwards."""
     wh = seeded_warehouse(spark, folder)
@@ -578,6 +588,18 @@ def _streamed(spark, folder, files_per_trigger) -> Warehouse:
     return wh
 
 
+def lines_by_code(wh: Warehouse) -> DataFrame:
+    return reports.lines_by_code(*(wh.read(table) for table in ("Order", "OrderLine", "Customer", "Product")))
+
+
+def edi_stream_to_warehouse_job(spark, folder, files_per_trigger: int | None = None, as_of=AS_OF):
+    """Stream the received files into the warehouse; every order line afterwards, by business key."""
+    wh = seeded_warehouse(spark, folder)
+    warehouse_stream.start_warehouse_stream(
+        spark, folder, wh, f"{wh.root}/_stream", files_per_trigger, glob="edi_messages.parquet", as_of=as_of).awaitTermination()
+    return lines_by_code(wh)
+
+
 # -- views and reports over the loaded warehouse ------------------------
 
 

@@ -122,27 +122,25 @@ def duplicate_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys found in more than one distinct row: (key, column, rule, value, rows).
 
     Rows equal in every column are one row here; ``rows`` still counts every
-    input row with the key.  Empty key parts are left to the ``missing`` rule.
-    Line numbers are compared as numbers, so ``1`` and ``01`` are one key;
-    ``value`` is then the smallest text.
+    input row with the key.  Line numbers are compared as numbers, so ``1`` and
+    ``01`` are one key, shown as ``1``.  Empty key parts, and line numbers that are
+    none, match nothing.
     """
     keys = DUPLICATE_KEYS[spec.name]
-    typed = [F.coalesce(int_or_null(F.col(k)).cast("string"), F.col(k)).alias(f"_{k}") if k == "LineNo" else F.col(k).alias(f"_{k}") for k in keys]
+    typed = [int_or_null(F.col(k)).cast("string") if k == "LineNo" else empty_to_null(F.col(k)) for k in keys]
     distinct_rows = raw.groupBy(*spec.names).agg(F.count(F.lit(1)).alias("n"))
-    nonempty = F.lit(True)
-    for k in keys:
-        nonempty = nonempty & (F.col(k) != "")
     per_key = (
-        distinct_rows.where(nonempty)
-        .groupBy(*typed)
-        .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"), *(F.min(k).alias(k) for k in keys))
+        distinct_rows.select("n", *[c.alias(f"_{k}") for c, k in zip(typed, keys)])
+        .dropna()
+        .groupBy(*[f"_{k}" for k in keys])
+        .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
         .where(F.col("variants") > 1)
     )
     return per_key.select(
-        F.col(keys[0]).alias("key"),
+        F.col(f"_{keys[0]}").alias("key"),
         F.lit(keys[0]).alias("column"),
         F.lit("duplicate").alias("rule"),
-        F.col(keys[-1]).alias("value"),
+        F.col(f"_{keys[-1]}").alias("value"),
         F.col("rows").cast("bigint").alias("rows"),
     )
 

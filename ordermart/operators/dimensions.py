@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import utf16_prefix
 from ordermart.operators.checks import check_unique, raise_if_any
 from ordermart.operators.keys import assign_keys
 from ordermart.schemas import CUSTOMER, DEFAULT_UOM, MONEY, PRODUCT, TableSpec
+from ordermart.session import materialize
 
 def _ts(as_of: dt.datetime):
     return F.lit(as_of).cast("timestamp")
 
 
-def _max_id(target: DataFrame, id_col: str) -> int:
-    return int(target.agg(F.max(id_col)).first()[0] or 0)
+def _max_id(target: DataFrame, id_col: str) -> Column:
+    """The highest id so far, found while the plan that uses it runs."""
+    return F.coalesce(target.agg(F.max(id_col)).scalar(), F.lit(0))
 
 
 def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -45,8 +47,11 @@ def merge_names(
     twice fails.
     """
     id_col, key, name = spec.names[0], spec.names[1], spec.names[2]
-    names = staged.select(key, F.col(name).alias("_staged_name"))
-    raise_if_any(check_unique(names.select(key), [key]), f"Staged {key} given twice")
+    once = staged.groupBy(key).agg(F.first(name).alias("_staged_name"), F.count(F.lit(1)).alias("_times"))
+    written = materialize(once, "members", twice=F.max(F.when(F.col("_times") > 1, F.struct(F.col(key)))))
+    if written.metrics["twice"]:
+        raise ValueError(f"Staged {key} given twice: {written.metrics['twice'].asDict()}")
+    names = written.df.drop("_times")
     updated = target.join(names, key, "left").select(
         *[
             F.coalesce("_staged_name", name).alias(name)
@@ -58,7 +63,7 @@ def merge_names(
         ]
     )
     new = names.join(target.select(key), key, "left_anti")
-    new = assign_keys(new, [key], id_col, _max_id(target, id_col))
+    new = assign_keys(new, [key], id_col, _max_id(target, id_col), written.rows)
     inserted = new.select(
         id_col,
         key,

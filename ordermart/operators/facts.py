@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import net_amount
-from ordermart.operators.joins import maybe_broadcast, rows_matching
+from ordermart.operators.joins import lookup, maybe_broadcast, rows_matching
 from ordermart.schemas import DEFAULT_CURRENCY, DEFAULT_ORDER_STATUS, FACT_SALES_COLUMNS
 
 ORDER_COLUMNS = ["ExternalOrderNo", "OrderDate", "BuyerID", "SupplierID", "Currency", "Status"]
@@ -72,10 +72,13 @@ def new_orders(resolved: DataFrame, orders: DataFrame, batch_at_most: int | None
 def resolve_line_keys(
     lines: DataFrame, orders: DataFrame, products: DataFrame, lines_at_most: int | None = None
 ) -> DataFrame:
-    """Lines with order and product ids; a line missing either is dropped."""
+    """Lines with order and product ids; a line missing either is dropped.
+
+    A product on a large share of all lines is spread over several tasks.
+    """
     order_ids = rows_matching(orders.select("ExternalOrderNo", "OrderID"), lines, ["ExternalOrderNo"], lines_at_most)
     product_ids = rows_matching(products.select("SKU", "ProductID"), lines, ["SKU"], lines_at_most)
-    out = lines.join(order_ids, "ExternalOrderNo", "inner").join(product_ids, "SKU", "inner")
+    out = lookup(lines.join(order_ids, "ExternalOrderNo", "inner"), product_ids, "SKU", lines_at_most)
     return out.select(*LINE_COLUMNS)
 
 

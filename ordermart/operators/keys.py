@@ -12,7 +12,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import checkpoint_root, materialize
@@ -26,10 +26,11 @@ def small_limit(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_SMALL_ROWS
 
 
-def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> DataFrame:
+def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int | Column, rows_at_most: int | None = None) -> DataFrame:
     """``new`` with ``id_col`` = ``start`` + rank (1, 2, ...) of ``keys`` in binary order.
 
-    The new rows are written to the shared checkpoint folder first (and
+    ``rows_at_most`` bounds the rows when the caller knows it. Without it, or
+    for many rows, they are written to the shared checkpoint folder first (and
     counted during that write), so ranking them never recomputes the plan
     that produced them.  Keys are expected to be unique
     (callers check this first).  A set of new
@@ -40,11 +41,13 @@ def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> Dat
     """
     spark = new.sparkSession
     checkpoint_root(spark)
-    written = materialize(new, "new-keys")
-    new = written.df
-    if written.rows <= small_limit(new):
+    start = start if isinstance(start, Column) else F.lit(start)
+    if rows_at_most is None or rows_at_most > small_limit(new):
+        written = materialize(new, "new-keys")
+        new, rows_at_most = written.df, written.rows
+    if rows_at_most <= small_limit(new):
         rank = F.row_number().over(Window.orderBy(*keys))
-        return new.withColumn(id_col, (F.lit(start).cast("bigint") + rank).cast("bigint"))
+        return new.withColumn(id_col, (start.cast("bigint") + rank).cast("bigint"))
     ordered = new.orderBy(*keys)
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
@@ -54,5 +57,5 @@ def assign_keys(new: DataFrame, keys: list[str], id_col: str, start: int) -> Dat
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     ranked = tagged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    ident = F.lit(start).cast("bigint") + F.col("_offset") + (F.col("_mono") - F.col("_first")) + F.lit(1)
+    ident = start.cast("bigint") + F.col("_offset") + (F.col("_mono") - F.col("_first")) + F.lit(1)
     return ranked.withColumn(id_col, ident.cast("bigint")).drop("_part", "_mono", "_first", "_offset")

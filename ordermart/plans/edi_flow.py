@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
@@ -69,7 +69,7 @@ def staging_from_parsed(parsed: DataFrame, masters=PLACEHOLDER, given: tuple | N
     return Staging(headers, lines, customers, products)
 
 
-def parse_batch(messages: DataFrame, strict: bool) -> Materialized:
+def parse_batch(messages: DataFrame, strict: bool, *keep: str) -> Materialized:
     """Parse a batch once and cut its lineage with a table written to the shared folder.
 
     Loads run many actions over the parsed batch; each then reads the
@@ -77,10 +77,10 @@ def parse_batch(messages: DataFrame, strict: bool) -> Materialized:
     fails on the first unreadable date or number.  Besides the parsed frame
     (``.df``), the result holds the files (``.rows``) and the LIN segments
     (``.metrics["lines"]``) counted during the write: upper bounds of the
-    staged header and line rows.
+    staged header and line rows.  ``keep`` names columns to carry along.
     """
     checkpoint_root(messages.sparkSession)
-    parsed = edi.parse_messages(edi_scan(messages))
+    parsed = edi.parse_messages(edi_scan(messages, *keep), list(keep))
     if strict:
         parsed = edi.fail_on_unreadable(parsed)
     return materialize(parsed, "parsed", lines=F.coalesce(F.sum(F.size("lines")), F.lit(0)))
@@ -117,7 +117,7 @@ def edi_to_warehouse(
         staged.rows = batch_bounds(written)
         return staged
 
-    result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, materialize=masters == "given")
+    result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, write_batch=masters == "given")
     expose_views(wh)
     return result
 
@@ -146,36 +146,35 @@ def _empty(c):
     return c.isNull() | (c == "")
 
 
+def file_rules() -> dict[str, Column]:
+    """What can be wrong with one parsed file taken alone."""
+    line_nos = F.col("lines.LineNo")
+    return {
+        "unreadable": F.col("bad_date").isNotNull() | F.col("bad_measure").isNotNull(),
+        "missing": (F.col("OrderDate").isNull() & F.col("bad_date").isNull())
+        | _empty(F.col("BuyerCode"))
+        | F.exists("lines", lambda x: (x["SKU"] == "") | x["LineNo"].isNull()),
+        "width": (F.length("ExternalOrderNo") > 64)
+        | (F.length("BuyerCode") > 50)
+        | F.coalesce(F.length("SupplierCode") > 50, F.lit(False))
+        | F.exists("lines", lambda x: F.length(x["SKU"]) > 64),
+        "repeated_line": F.size(F.array_distinct(line_nos)) < F.size(line_nos),
+    }
+
+
 def order_problems(parsed: DataFrame) -> DataFrame:
     """``(ExternalOrderNo, reason, files)`` for every order number that must be set aside.
 
+    Each row of ``parsed`` is one file: a name delivered with two contents is two.
+
     Reasons: ``unreadable`` (a date, quantity or price cannot be read),
     ``missing`` (NULL date or buyer, or a line without SKU or number),
     ``width`` (order number, SKU or party code too wide) and ``duplicate``
     (the number heads more than one file, or two of its lines share a LineNo).
     """
-    kept = parsed.where("kept")
-    line_nos = F.col("lines.LineNo")
-    per_file = kept.select(
-        "file",
-        "ExternalOrderNo",
-        (F.col("bad_date").isNotNull() | F.col("bad_measure").isNotNull()).alias("unreadable"),
-        (
-            (F.col("OrderDate").isNull() & F.col("bad_date").isNull())
-            | _empty(F.col("BuyerCode"))
-            | F.exists("lines", lambda x: (x["SKU"] == "") | x["LineNo"].isNull())
-        ).alias("missing"),
-        (
-            (F.length("ExternalOrderNo") > 64)
-            | (F.length("BuyerCode") > 50)
-            | (F.length("SupplierCode") > 50)
-            | F.exists("lines", lambda x: F.length(x["SKU"]) > 64)
-        ).alias("width"),
-        (F.size(F.array_distinct(line_nos)) < F.size(line_nos)).alias("repeated_line"),
-    )
+    per_file = parsed.where("kept").select("ExternalOrderNo", *[c.alias(name) for name, c in file_rules().items()])
     per_order = per_file.groupBy("ExternalOrderNo").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("file").alias("files"),
         F.bool_or("unreadable").alias("unreadable"),
         F.bool_or("missing").alias("missing"),
         F.bool_or("width").alias("width"),
@@ -189,7 +188,7 @@ def order_problems(parsed: DataFrame) -> DataFrame:
             F.when((F.col("rows") > 1) | F.col("repeated_line"), F.lit("duplicate")),
         )
     )
-    return per_order.select("ExternalOrderNo", F.explode(reasons).alias("reason"), F.col("files").cast("bigint"))
+    return per_order.select("ExternalOrderNo", F.explode(reasons).alias("reason"), F.col("rows").cast("bigint").alias("files"))
 
 
 def edi_to_warehouse_quarantine(
@@ -225,7 +224,7 @@ def edi_to_warehouse_quarantine(
         )
         return [("Quarantine", "append", wh.stage("Quarantine", rows))]
 
-    result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, materialize=False, also=set_aside)
+    result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, write_batch=False, also=set_aside)
     expose_views(wh)
     return QuarantineResult(result.run_id, problems, result.facts)
 

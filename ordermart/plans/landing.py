@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import edi_flow
+from ordermart.plans import edi_flow, views
 from ordermart.sources.edi import read_edi_dir
 from ordermart.sources.tables import spread
 from ordermart.sources.warehouse import Warehouse
@@ -45,10 +45,12 @@ def run_from_landing(
 
 
 def open_warehouse(spark: SparkSession, warehouse_root: str) -> Warehouse:
-    """Open a loaded warehouse by its folder and register its three reporting views in this session.
+    """Open a warehouse by its folder and register its three reporting views in this session.
 
-    The views show the latest load at the time of the call, whichever session ran it.
+    Each query on the views sees the latest load, whichever session ran it and whenever it ended.
     """
     wh = Warehouse(spark, warehouse_root)
-    edi_flow.expose_views(wh)
+    if not views.published(wh):
+        views.publish_views(wh)
+    views.open_views(spark, warehouse_root)
     return wh

@@ -6,7 +6,7 @@ appended, so rerunning a batch adds nothing.  ``load_append_only`` is the
 second mode: members, orders and lines are appended as they are and any
 repeated key fails the load.
 
-Both run every check before the first write.  The incremental load then writes
+Both run every check before the first commit.  The incremental load then commits
 dimensions first, orders next, lines last; each is a separate commit, and a rerun
 after a stop completes the load because only missing orders and lines are added.
 The append-only load commits everything at once.
@@ -33,10 +33,12 @@ from ordermart.operators.facts import (
     resolve_parties_outer,
     stamp_orders,
 )
+from ordermart.operators.joins import rows_matching
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.members import stage_members
-from ordermart.session import cut, materialize, utc
-from ordermart.sources.warehouse import Warehouse
+from ordermart.operators.summary import summarize
+from ordermart.session import materialize, utc
+from ordermart.sources.warehouse import Warehouse, conform_to, table_spec
 
 
 @dataclass
@@ -151,46 +153,72 @@ def _stop(interrupt_after: str | None, step: str) -> None:
         raise LoadInterrupted(f"stopped after {step}")
 
 
-def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """All deltas of an incremental load, checked, with ids fixed; nothing is written."""
+def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dict[str, str]:
+    """All changes of an incremental load, checked, as folders that are written but not committed.
+
+    Each new row is written once, with its id, and read back from there by the steps after it.
+    """
     check_staging(staging)
     customers_t, products_t = wh.read("Customer"), wh.read("Product")
     orders_t, lines_t = wh.read("Order"), wh.read("OrderLine")
     h, ln = staging.headers, staging.lines
 
     customers_s, products_s = stage_members(h, ln, staging.customers, staging.products)
-    # Each stage's result is written to the shared checkpoint folder (not to
-    # the warehouse): the checks and lookups after it read it instead of
-    # recomputing it.
-    merged_customers = materialize(merge_customer_names(customers_t, customers_s, as_of), "customers")
-    customers = merged_customers.df
-    products = cut(merge_product_names(products_t, products_s, as_of), "products")
+    customers = wh.stage_rows("Customer", merge_customer_names(customers_t, customers_s, as_of))
+    products = wh.stage_rows("Product", merge_product_names(products_t, products_s, as_of))
     # Row counts of the written batch bound its distinct keys, so the
     # broadcast decisions below need no counting pass of their own.
     rows = staging.rows or {}
     header_rows, line_rows = rows.get("OrderHeader"), rows.get("OrderLine")
 
-    resolved = resolve_parties(h, customers, merged_customers.rows)
-    fresh = cut(new_orders(resolved, orders_t, header_rows), "new-orders")
-    raise_if_any(check_unique(fresh, ["ExternalOrderNo"]), "New order number occurs twice")
-    fresh = assign_keys(fresh, ["ExternalOrderNo"], "OrderID", wh.max_id("Order", "OrderID"))
-    fresh = cut(stamp_orders(fresh, as_of), "new-orders-keyed")
+    resolved = resolve_parties(h, customers.df, customers.rows)
+    fresh = materialize(new_orders(resolved, orders_t, header_rows), "new-orders")
+    raise_if_any(check_unique(fresh.df, ["ExternalOrderNo"]), "New order number occurs twice")
+    keyed = assign_keys(fresh.df, ["ExternalOrderNo"], "OrderID", wh.max_id("Order", "OrderID"), fresh.rows)
+    orders = wh.stage_rows("Order", stamp_orders(keyed, as_of))
+
+    order_ids = orders_t.select("ExternalOrderNo", "OrderID").unionByName(orders.df.select("ExternalOrderNo", "OrderID"))
+    resolved_lines = resolve_line_keys(ln, order_ids, products.df, line_rows)
+    lines = materialize(new_order_lines(resolved_lines, lines_t, line_rows), "new-lines")
+    raise_if_any(check_unique(lines.df, ["OrderID", "LineNo"]), "New order line key occurs twice")
+    keyed = assign_keys(lines.df, ["OrderID", "LineNo"], "OrderLineID", wh.max_id("OrderLine", "OrderLineID"), lines.rows)
+    return {"Customer": customers.path, "Product": products.path, "Order": orders.path, "OrderLine": wh.stage("OrderLine", keyed)}
 
-    order_ids = orders_t.select("ExternalOrderNo", "OrderID").unionByName(fresh.select("ExternalOrderNo", "OrderID"))
-    lines = cut(new_order_lines(resolve_line_keys(ln, order_ids, products, line_rows), lines_t, line_rows), "new-lines")
-    raise_if_any(check_unique(lines, ["OrderID", "LineNo"]), "New order line key occurs twice")
-    lines = assign_keys(lines, ["OrderID", "LineNo"], "OrderLineID", wh.max_id("OrderLine", "OrderLineID"))
-    return {"Customer": customers, "Product": products, "Order": fresh, "OrderLine": lines}
 
+def commits_of(changes: dict[str, str]) -> list[tuple[str, str, str]]:
+    """The changes as commit entries: dimensions are replaced, facts appended to."""
+    return [(table, "replace" if table in ("Customer", "Product") else "append", path) for table, path in changes.items()]
 
-def write_deltas(wh: Warehouse, deltas: dict[str, DataFrame], interrupt_after: str | None = None, run=None, also=None) -> None:
+
+def start_monthly_summary(wh: Warehouse) -> None:
+    """Store a summary of all facts so far; every later load then adds its own part to it."""
+    wh.replace("MonthlySales", summarize(wh.read("OrderLine"), wh.read("Order")))
+
+
+def summary_entry(wh: Warehouse, changes: dict[str, str]) -> list[tuple[str, str, str]]:
+    """The part of the monthly summary for the staged lines, to commit with them; nothing if no summary is kept.
+
+    Of the earlier lines, only those of resent orders are looked up, to count no order twice.
+    """
+    if not wh.exists("MonthlySales"):
+        return []
+    added, fresh = (conform_to(wh.spark.read.parquet(changes[t]), table_spec(t)) for t in ("OrderLine", "Order"))
+    resent = materialize(added.select("OrderID").distinct().join(fresh, "OrderID", "left_anti"), "resent")
+    orders, counted = fresh, None
+    if resent.rows:
+        orders = fresh.unionByName(rows_matching(wh.read("Order"), resent.df, ["OrderID"], resent.rows)).dropDuplicates(["OrderID"])
+        counted = rows_matching(wh.read("OrderLine").select("OrderID"), resent.df, ["OrderID"], resent.rows).distinct()
+    return [("MonthlySales", "append", wh.stage("MonthlySales", summarize(added, orders, counted)))]
+
+
+def commit_changes(wh: Warehouse, changes: dict[str, str], interrupt_after: str | None = None, run=None, also=None) -> None:
     """Dimensions (one commit for both), then orders, then lines with the success event and what ``also`` stages."""
-    customers, products = wh.stage("Customer", deltas["Customer"]), wh.stage("Product", deltas["Product"])
-    wh.commit([("Customer", "replace", customers), ("Product", "replace", products)])
+    customers, products, orders, lines = commits_of(changes)
+    wh.commit([customers, products])
     _stop(interrupt_after, "dimensions")
-    wh.append("Order", deltas["Order"])
+    wh.commit([orders])
     _stop(interrupt_after, "orders")
-    last = [("OrderLine", "append", wh.stage("OrderLine", deltas["OrderLine"]))]
+    last = [lines, *summary_entry(wh, changes)]
     if run is not None and interrupt_after != "lines":
         last.append(run.success_entry())
         last += also(run.run_id) if also is not None else []
@@ -208,13 +236,13 @@ def load_incremental(
     as_of: dt.datetime,
     validate=None,
     interrupt_after: str | None = None,
-    materialize: bool = True,
+    write_batch: bool = True,
     also=None,
 ) -> LoadResult:
     """Merge a staged batch into the warehouse, adding only new orders and lines.
 
     ``validate`` runs channel-specific checks first (it raises on a problem).
-    ``materialize`` checkpoints the staged batch first; callers whose batch is
+    ``write_batch`` checkpoints the staged batch first; callers whose batch is
     already a short plan over a checkpoint pass False.  ``staging`` may be a
     function that prepares the batch, so that its failure is logged too.  ``also``
     takes the run id and returns further entries for the commit that marks
@@ -228,9 +256,8 @@ def load_incremental(
         if validate is not None:
             validate()
         prepared = staging() if callable(staging) else staging
-        batch = prepared.materialized() if materialize else prepared
-        deltas = plan_incremental(wh, batch, as_of)
-        write_deltas(wh, deltas, interrupt_after, run, also)
+        batch = prepared.materialized() if write_batch else prepared
+        commit_changes(wh, plan_incremental(wh, batch, as_of), interrupt_after, run, also)
 
     run_id, _ = audited(wh, as_of, schemas.MESSAGE_LOAD, work)
     return LoadResult(run_id, facts_of(wh))
@@ -273,5 +300,5 @@ def load_append_only(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> Dat
         ("Order", "append", wh.stage("Order", fresh)),
         ("OrderLine", "append", wh.stage("OrderLine", lines)),
     ]
-    wh.commit(written)
+    wh.commit(written + summary_entry(wh, {table: path for table, _, path in written}))
     return facts_of(wh)

@@ -197,6 +197,24 @@ ETL_RUN = TableSpec(
     keys=(("RunID",),),
 )
 
+# What the run-log stream appends: a run's whole row each time it changes.
+ETL_RUN_CHANGE = TableSpec("ETLRunChange", ETL_RUN.columns + (Column("Batch", L, True),))
+
+# Flat-file order lines, as text, whose header has not arrived yet.
+WAITING_LINE = TableSpec("WaitingLine", tuple(Column(c.name, S) for c in STG_ORDER_LINE.columns))
+
+MONTHLY_SALES = TableSpec(
+    "MonthlySales",
+    (
+        Column("month", D, True),
+        Column("Currency", S),
+        Column("orders", L, True),
+        Column("lines", L, True),
+        Column("net_amount", T.DecimalType(38, 2), True),
+        Column("buyers", T.BinaryType(), True),
+    ),
+)
+
 WAREHOUSE = {
     "Customer": CUSTOMER,
     "Product": PRODUCT,

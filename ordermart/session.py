@@ -48,14 +48,15 @@ def utc(ts: str | dt.datetime | None) -> dt.datetime:
 class Materialized:
     """A DataFrame written once below the checkpoint root and read back, with its row count."""
 
-    def __init__(self, df, rows: int, metrics: dict | None = None):
+    def __init__(self, df, rows: int, metrics: dict | None = None, path: str | None = None):
         self.df = df
         self.rows = rows
+        self.path = path
         self.metrics = metrics or {}
 
 
-def materialize(df, name: str = "stage", **metrics) -> Materialized:
-    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
+def materialize(df, name: str = "stage", path: str | None = None, options: dict | None = None, **metrics) -> Materialized:
+    """Write ``df`` to a new table in the shared checkpoint folder (or at ``path``) and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
     once (an eager ``checkpoint()`` runs it a second time to write the files),
@@ -66,12 +67,12 @@ def materialize(df, name: str = "stage", **metrics) -> Materialized:
     from pyspark.sql import functions as F
 
     spark = df.sparkSession
-    path = work_dir(spark, f"tables/{name}")
+    path = path or work_dir(spark, f"tables/{name}")
     obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
     aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in metrics.items()]
-    df.observe(obs, *aggs).write.parquet(path)
+    df.observe(obs, *aggs).write.options(**options or {}).parquet(path)
     got = obs.get
-    return Materialized(spark.read.parquet(path), int(got["rows"]), {k: got[k] for k in metrics})
+    return Materialized(spark.read.schema(df.schema).parquet(path), int(got["rows"]), {k: got[k] for k in metrics}, path)
 
 
 def cut(df, name: str = "stage"):

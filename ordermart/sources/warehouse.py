@@ -1,6 +1,7 @@
 """A warehouse of Parquet tables with an append-only commit log.
 
-Every table is a list of immutable Parquet folders.  A *replace* commit makes a
+Every table is a list of immutable Parquet folders, each a ``load=...`` partition
+below ``<root>/<table>``.  A *replace* commit makes a
 folder the table's new base; an *append* commit adds a folder to it.  A write
 becomes visible only when its commit row lands in ``<root>/_commits``, so a job
 stopped mid-write leaves nothing half-visible, and plans built before a write
@@ -16,12 +17,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas
 from ordermart.schemas import TableSpec
+from ordermart.session import Materialized, materialize
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -30,6 +33,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
@@ -46,14 +50,19 @@ QUARANTINE = TableSpec(
 
 STAGING_PREFIX = "stg_"
 
+# Loads look up a batch's keys among all loaded rows. These let the scan skip row groups without any of them.
+BLOOM_FILTERS = {
+    table: {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+    for table, key in (("Order", "ExternalOrderNo"), ("OrderLine", "OrderID"))
+}
+
 
 def table_spec(name: str) -> TableSpec:
     if name in schemas.WAREHOUSE:
         return schemas.WAREHOUSE[name]
-    if name == QUARANTINE.name:
-        return QUARANTINE
-    if name == "ETLRunLog":
-        return schemas.ETL_RUN
+    for spec in (QUARANTINE, schemas.ETL_RUN_CHANGE, schemas.WAITING_LINE, schemas.MONTHLY_SALES):
+        if name == spec.name:
+            return spec
     if name.startswith(STAGING_PREFIX):
         return schemas.STAGING[name[len(STAGING_PREFIX):]]
     raise KeyError(name)
@@ -78,15 +87,20 @@ class Warehouse:
     def _commits(self) -> list:
         """The commit log, read once per object; a warehouse has one writer at a time."""
         if self._log is None:
-            try:
-                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-                self._log = sorted(log.collect(), key=lambda r: r.seq)
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._log = []
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).collect() if self.has_files("_commits") else []
+            self._log = sorted(log, key=lambda r: r.seq)
         return self._log
 
+    def has_files(self, name: str) -> bool:
+        """Whether the folder ``name`` of the warehouse exists."""
+        try:
+            self.spark.read.format("binaryFile").load(f"{self.root}/{name}")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
     def refresh(self) -> None:
         """Forget the cached commit log (after another writer committed)."""
         self._log = None
@@ -94,11 +108,11 @@ class Warehouse:
     def _commit(self, table: str, mode: str, path: str) -> None:
         self._commit_many([(table, mode, path)])
 
-    def _commit_many(self, entries: list[tuple[str, str, str]]) -> None:
+    def _commit_many(self, entries: list[tuple[str, str, str]], batch: str | None = None) -> None:
         """Append commit rows in one small file: all of them become visible together."""
         seq = max((r.seq for r in self._commits()), default=0)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [Row(table=t, seq=seq + i + 1, mode=m, path=p, committed_at=now) for i, (t, m, p) in enumerate(entries)]
+        rows = [Row(table=t, seq=seq + i + 1, mode=m, path=p, committed_at=now, batch=batch) for i, (t, m, p) in enumerate(entries)]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
         self._log = self._commits() + rows
 
@@ -138,13 +152,22 @@ class Warehouse:
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder of ``table`` without committing it; returns the folder."""
-        path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        conform_to(df, table_spec(table)).write.parquet(path)
-        return path
+        return self.stage_rows(table, df).path
+
+    def stage_rows(self, table: str, df: DataFrame) -> Materialized:
+        """``stage``, with the written rows to read on from and their number."""
+        path = f"{self.root}/{table}/load=l{uuid.uuid4().hex}"
+        return materialize(conform_to(df, table_spec(table)), table, path, BLOOM_FILTERS.get(table))
+
+    def commit(self, entries: list[tuple[str, str, str]], batch: str | None = None) -> None:
+        """Make staged folders visible together: ``(table, "replace" | "append", folder)``.
+
+        ``batch`` names the micro-batch they hold, so that its replay can be told by ``has_batch``.
+        """
+        self._commit_many(entries, batch)
 
-    def commit(self, entries: list[tuple[str, str, str]]) -> None:
-        """Make staged folders visible together: ``(table, "replace" | "append", folder)``."""
-        self._commit_many(entries)
+    def has_batch(self, batch: str) -> bool:
+        return any(r.batch == batch for r in self._commits())
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's new content (a fresh folder), then commit."""

@@ -2,8 +2,8 @@
 
 A streaming aggregation per RunID keeps the earliest start and the winning
 finish in Spark's state store; with ``update`` output each micro-batch emits
-the complete current row of every run it touched, and the sink replaces those
-runs' rows in the log table.  Minimum and ``max_by`` ignore exact repeats and
+the complete current row of every run it touched. The sink appends just those
+rows, and readers take the newest row of each run.  Minimum and ``max_by`` ignore exact repeats and
 arrival order, so late or repeated events need no special handling.  State
 holds one row per run.  The checkpoint makes a restart resume without losing
 or double-counting events.
@@ -12,11 +12,12 @@ or double-counting events.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas
 from ordermart.operators.audit import finish_columns, run_log_aggregates
-from ordermart.sources.warehouse import Warehouse, conform_to
+from ordermart.sources.warehouse import Warehouse
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -27,25 +28,21 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-LOG_TABLE = "ETLRunLog"
+LOG_TABLE = schemas.ETL_RUN_CHANGE.name
 
 
-def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Replace the rows of the runs in ``batch`` (their complete current state)."""
-    updated = finish_columns(batch).persist()
-    try:
-        current = read_log(wh)
-        kept = current.join(updated.select("RunID"), "RunID", "left_anti")
-        wh.replace(LOG_TABLE, kept.unionByName(conform_to(updated, schemas.ETL_RUN)))
-    finally:
-        updated.unpersist()
+def merge_batch(wh: Warehouse, batch: DataFrame, batch_id: int, query: str = "runs") -> None:
+    """Append the complete current rows of the runs in ``batch``, unless that batch was already committed."""
+    name = f"{query}-{batch_id}"
+    if not wh.has_batch(name):
+        changed = finish_columns(batch).withColumn("Batch", F.lit(batch_id))
+        wh.commit([(LOG_TABLE, "append", wh.stage(LOG_TABLE, changed))], batch=name)
 
 
 def read_log(wh: Warehouse) -> DataFrame:
-    paths = wh.paths(LOG_TABLE)
-    if not paths:
-        return wh.spark.createDataFrame([], schemas.ETL_RUN.schema)
-    return conform_to(wh.spark.read.parquet(paths[-1]), schemas.ETL_RUN)
+    """One row per run: the one that its latest batch left."""
+    row = F.struct(*schemas.ETL_RUN.names)
+    return wh.read(LOG_TABLE).groupBy("RunID").agg(F.max_by(row, "Batch").alias("last")).select("last.*")
 
 
 def start_run_log_stream(

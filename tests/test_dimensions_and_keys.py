@@ -13,10 +13,12 @@ from ordermart.operators.dimensions import (
     upsert_customers,
     upsert_products,
 )
+from ordermart.operators.joins import lookup, rows_matching
 from ordermart.operators.keys import assign_keys
 from ordermart.plans.flat_flow import refresh_dimensions
 from ordermart.session import work_dir
 from ordermart.sources.warehouse import Warehouse
+from pyspark.sql import functions as F
 
 AS_OF = dt.datetime(2025, 3, 1)
 OLD = dt.datetime(2024, 1, 1)
@@ -185,3 +187,42 @@ def test_master_feeds_are_appended_to_both_dimensions(spark, scratch):
         df.write.parquet(f"{scratch}/{name}.parquet")
     got = jobs.append_dimensions_job(spark, scratch, AS_OF)
     assert sorted(tuple(r) for r in got.collect()) == [(1, "A", "Alpha", None, None, OLD, None), (2, "B", "Beta", "Oslo", None, AS_OF, None)]
+
+
+def scanned_rows(df):
+    """Rows that the only scan of an executed plan without exchanges has read."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    assert leaves.size() == 1
+    return leaves.head().metrics().apply("numOutputRows").value()
+
+
+def test_a_few_keys_read_only_the_row_groups_that_can_hold_them(spark):
+    wh = Warehouse(spark, work_dir(spark, "bloom"), new=True)
+    # The numbers lie in no order, so the smallest and largest of a row group tell nothing.
+    numbers = F.concat(F.lit("P"), F.hex(F.xxhash64("id")))
+    orders = spark.range(20_000).repartition(20).select(
+        F.col("id").alias("OrderID"), numbers.alias("ExternalOrderNo"), F.current_date().alias("OrderDate"), F.lit(1).alias("BuyerID"),
+        F.lit(None).alias("SupplierID"), F.lit("EUR").alias("Currency"), F.lit("RECEIVED").alias("Status"), F.current_timestamp().alias("CreatedAt"))
+    wh.append("Order", orders)
+    batch = wh.read("Order").where("OrderID in (7, 4711)").select("ExternalOrderNo").unionByName(spark.createDataFrame([("none",)], "ExternalOrderNo string"))
+    found = rows_matching(wh.read("Order"), batch, ["ExternalOrderNo"], 3)
+    assert scanned_rows(found) <= 4_000
+    assert sorted(r.OrderID for r in found.collect()) == [7, 4711]
+
+
+def test_a_key_on_half_of_all_rows_is_spread_over_tasks(spark):
+    rows = spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1999).cast("string").alias("SKU"))
+    table = spark.range(1500).select(F.col("id").cast("string").alias("SKU"), (F.col("id") * 10).alias("ProductID"))
+    # Small as they are, these rows must neither be broadcast nor gathered in fewer tasks.
+    settings = {"ordermart.broadcast.maxRows": "10", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = lookup(rows.repartition(8), table, "SKU", 1500)
+        per_task = sorted(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect())
+        assert per_task[-1] <= 2 * per_task[len(per_task) // 2]
+        assert sorted(map(tuple, got.select("id", "ProductID").collect())) == sorted(map(tuple, rows.join(table, "SKU").select("id", "ProductID").collect()))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

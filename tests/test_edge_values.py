@@ -40,10 +40,11 @@ def test_repeated_deliveries_count_once_and_differing_ones_stay(spark):
 
 
 def test_line_numbers_that_are_equal_as_numbers_are_duplicates(spark):
-    lines = spark.createDataFrame([("P1", "1", "S", "1", "1"), ("P1", "01", "S", "1", "1"), ("P2", "1", "S", "1", "1")],
+    lines = spark.createDataFrame([("P1", "1", "S", "1", "1"), ("P1", "01", "S", "1", "1"), ("P2", "1", "S", "1", "1"),
+                                   ("P3", "x", "S", "1", "1"), ("P3", "x", "S", "2", "1"), ("", "1", "S", "1", "1"), ("", "1", "S", "2", "1")],
                                   "ExternalOrderNo string, LineNo string, SKU string, Quantity string, UnitPrice string")
     got = staging_problems(lines, schemas.STAGING["OrderLine"]).collect()
-    assert [(r.key, r.rule, r.value, r.rows) for r in got] == [("P1", "duplicate", "01", 2)]
+    assert [(r.key, r.value, r.rows) for r in got if r.rule == "duplicate"] == [("P1", "1", 2)]
 
 
 def test_unreadable_date_leaves_one_failed_run(spark):

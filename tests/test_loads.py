@@ -10,6 +10,7 @@ from ordermart.operators.audit import run_audit
 from ordermart.plans import edi_flow
 from ordermart.plans.landing import open_warehouse
 from ordermart.plans.load import LoadInterrupted, Staging, load_append_only, load_incremental
+from ordermart.plans.views import publish_views
 from ordermart.sources.warehouse import Warehouse
 from samples import ORDERS_1, ORDERS_2, messages, order
 
@@ -210,6 +211,36 @@ def test_stopped_append_only_load_changes_nothing_and_can_be_rerun(spark, sample
     assert reader.sql("SELECT SUM(NetAmount) AS t FROM vFactSales JOIN vDimCustomer ON BuyerID = CustomerID").first().t == Decimal("179.90")
 
 
+def test_views_follow_loads_that_other_sessions_run(spark, samples):
+    wh = fresh_warehouse(spark)
+    publish_views(wh, "default")
+    reader = spark.newSession()
+    open_warehouse(reader, wh.root)
+    names = "SELECT count(*), count(DISTINCT CustomerName), max(ProductName) FROM {0}vFactSales JOIN {0}vDimCustomer ON BuyerID = CustomerID JOIN {0}vDimProduct USING (ProductID)"
+    assert tuple(reader.sql(names.format("")).first()) == (0, 0, None)
+    facts = edi_flow.edi_to_warehouse(wh, samples, T1).facts
+    for where in ("", "default."):
+        assert tuple(reader.sql(names.format(where)).first()) == (3, 2, "Product SKU-300")
+    assert fact_rows(reader.table("vFactSales")) == fact_rows(facts)
+    # A renamed customer replaces the dimension; the old rows must not show up beside the new ones.
+    edi_flow.edi_to_warehouse(wh, messages(spark, ("c.edi", order(buyer="NAD+BY+BY1001::9'"))), T2, masters=edi_flow.PARSED)
+    assert {r.CustomerCode: r.CustomerName for r in reader.table("vDimCustomer").collect()}["BY1001"] == "BY1001"
+    assert reader.table("vDimCustomer").count() == wh.read("Customer").count()
+
+
+def test_views_over_a_warehouse_based_on_an_outside_folder(spark, scratch):
+    product = [(7, "S", "Old", "EA", None, T1, None)]
+    spark.createDataFrame(product, schemas.PRODUCT.schema).write.parquet(f"{scratch}/products")
+    wh = fresh_warehouse(spark)
+    wh.base_on("Product", f"{scratch}/products")
+    publish_views(wh)
+    reader = spark.newSession()
+    open_warehouse(reader, wh.root)
+    assert [r.ProductName for r in reader.table("vDimProduct").collect()] == ["Old"]
+    wh.replace("Product", wh.read("Product").withColumn("ProductName", F.lit("New")))
+    assert [r.ProductName for r in reader.table("vDimProduct").collect()] == ["New"]
+
+
 def test_append_only_unknown_buyer_fails(spark):
     wh = fresh_warehouse(spark)
     st = typed_staging(spark, [("A", dt.date(2025, 1, 1), "C9", None, None)], [])
