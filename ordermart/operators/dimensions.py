@@ -38,13 +38,15 @@ def merge_names(
     spec: TableSpec,
     as_of: dt.datetime,
     insert_values: dict,
+    highest: int | None = None,
 ) -> DataFrame:
     """Merge staged names into a dimension by business key; other staged attributes are ignored.
 
     A matched row takes the staged name and UpdatedAt ``as_of`` (even if the
     name is unchanged); a new key is inserted with ``insert_values`` for the
     other attributes, CreatedAt ``as_of`` and NULL UpdatedAt.  A key staged
-    twice fails.
+    twice fails.  ``highest`` is the highest id so far if ``target`` is only the
+    part of the dimension that the staged keys belong to.
     """
     id_col, key, name = spec.names[0], spec.names[1], spec.names[2]
     once = staged.groupBy(key).agg(F.first(name).alias("_staged_name"), F.count(F.lit(1)).alias("_times"))
@@ -63,7 +65,7 @@ def merge_names(
         ]
     )
     new = names.join(target.select(key), key, "left_anti")
-    new = assign_keys(new, [key], id_col, _max_id(target, id_col), written.rows)
+    new = assign_keys(new, [key], id_col, _max_id(target, id_col) if highest is None else highest, written.rows)
     inserted = new.select(
         id_col,
         key,
@@ -75,14 +77,14 @@ def merge_names(
     return _ordered(updated, spec).unionByName(_ordered(inserted, spec))
 
 
-def merge_customer_names(target: DataFrame, staged: DataFrame, as_of: dt.datetime) -> DataFrame:
+def merge_customer_names(target: DataFrame, staged: DataFrame, as_of: dt.datetime, highest: int | None = None) -> DataFrame:
     """Staged customer names into the customer dimension; staged City and Country are ignored."""
-    return merge_names(target, staged, CUSTOMER, as_of, {"City": None, "Country": None})
+    return merge_names(target, staged, CUSTOMER, as_of, {"City": None, "Country": None}, highest)
 
 
-def merge_product_names(target: DataFrame, staged: DataFrame, as_of: dt.datetime) -> DataFrame:
+def merge_product_names(target: DataFrame, staged: DataFrame, as_of: dt.datetime, highest: int | None = None) -> DataFrame:
     """Staged product names into the product dimension; new products get UoM EA and NULL price."""
-    return merge_names(target, staged, PRODUCT, as_of, {"UoM": DEFAULT_UOM, "ListPrice": None})
+    return merge_names(target, staged, PRODUCT, as_of, {"UoM": DEFAULT_UOM, "ListPrice": None}, highest)
 
 
 def _apply_calls(target: DataFrame, winners: DataFrame, spec: TableSpec, as_of: dt.datetime, values: dict) -> DataFrame:

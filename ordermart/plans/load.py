@@ -37,8 +37,10 @@ from ordermart.operators.joins import rows_matching
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.members import stage_members
 from ordermart.operators.summary import summarize
-from ordermart.session import materialize, utc
-from ordermart.sources.warehouse import Warehouse, conform_to, table_spec
+from ordermart.session import Materialized, materialize, utc
+from ordermart.sources.warehouse import Warehouse, conform_to, part_of, table_spec
+
+Entry = tuple[str, str, str]
 
 
 @dataclass
@@ -153,19 +155,43 @@ def _stop(interrupt_after: str | None, step: str) -> None:
         raise LoadInterrupted(f"stopped after {step}")
 
 
-def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dict[str, str]:
-    """All changes of an incremental load, checked, as folders that are written but not committed.
+def merge_dimension(wh: Warehouse, table: str, staged: DataFrame, merge: Callable, as_of: dt.datetime) -> tuple[Materialized, list[Entry]]:
+    """Merge staged members into a dimension; returns every row they can match and the entries to commit.
+
+    Rows are dealt to parts by the digest of their key, each about
+    ``ordermart.dimension.partRows`` rows (default 1,000,000), and only the parts with a
+    staged key are read and written again. A table that is not kept in parts yet, or has
+    outgrown them, is written as a whole.
+    """
+    spec = table_spec(table)
+    most = int(wh.spark.conf.get("ordermart.dimension.partRows", None) or 1_000_000)
+    size, highest = wh.read(table).agg(F.count(F.lit(1)), F.coalesce(F.max(spec.names[0]), F.lit(0))).first()
+    n, folders = wh.parts(table)
+    if not n or size > 2 * most * n:
+        written, made = wh.stage_parts(table, merge(wh.read(table), staged, as_of, highest), -(-size // most) or 1)
+        first, *others = made.values() or [""]
+        return written, [(table, "replace", first), *[(table, "append", path) for path in others]]
+    hit = range(n)
+    if n > 1:
+        staged = materialize(staged, "members").df
+        hit = [r[0] for r in staged.select(part_of(spec.names[1], n)).distinct().collect()]
+    written, made = wh.stage_parts(table, merge(wh.read_parts(table, hit), staged, as_of, highest), n)
+    return written, [(table, "remove", folders[k]) for k in hit if k in folders] + [(table, "append", path) for path in made.values()]
+
+
+def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dict[str, list[Entry]]:
+    """All changes of an incremental load, checked, as entries to commit; their folders are written already.
 
     Each new row is written once, with its id, and read back from there by the steps after it.
     """
     check_staging(staging)
-    customers_t, products_t = wh.read("Customer"), wh.read("Product")
     orders_t, lines_t = wh.read("Order"), wh.read("OrderLine")
     h, ln = staging.headers, staging.lines
 
+    # Every code of the batch is staged, so the merged parts hold all that the lookups below need.
     customers_s, products_s = stage_members(h, ln, staging.customers, staging.products)
-    customers = wh.stage_rows("Customer", merge_customer_names(customers_t, customers_s, as_of))
-    products = wh.stage_rows("Product", merge_product_names(products_t, products_s, as_of))
+    customers, customer_entries = merge_dimension(wh, "Customer", customers_s, merge_customer_names, as_of)
+    products, product_entries = merge_dimension(wh, "Product", products_s, merge_product_names, as_of)
     # Row counts of the written batch bound its distinct keys, so the
     # broadcast decisions below need no counting pass of their own.
     rows = staging.rows or {}
@@ -182,12 +208,12 @@ def plan_incremental(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> dic
     lines = materialize(new_order_lines(resolved_lines, lines_t, line_rows), "new-lines")
     raise_if_any(check_unique(lines.df, ["OrderID", "LineNo"]), "New order line key occurs twice")
     keyed = assign_keys(lines.df, ["OrderID", "LineNo"], "OrderLineID", wh.max_id("OrderLine", "OrderLineID"), lines.rows)
-    return {"Customer": customers.path, "Product": products.path, "Order": orders.path, "OrderLine": wh.stage("OrderLine", keyed)}
-
-
-def commits_of(changes: dict[str, str]) -> list[tuple[str, str, str]]:
-    """The changes as commit entries: dimensions are replaced, facts appended to."""
-    return [(table, "replace" if table in ("Customer", "Product") else "append", path) for table, path in changes.items()]
+    return {
+        "Customer": customer_entries,
+        "Product": product_entries,
+        "Order": [("Order", "append", orders.path)],
+        "OrderLine": [("OrderLine", "append", wh.stage("OrderLine", keyed))],
+    }
 
 
 def start_monthly_summary(wh: Warehouse) -> None:
@@ -195,14 +221,14 @@ def start_monthly_summary(wh: Warehouse) -> None:
     wh.replace("MonthlySales", summarize(wh.read("OrderLine"), wh.read("Order")))
 
 
-def summary_entry(wh: Warehouse, changes: dict[str, str]) -> list[tuple[str, str, str]]:
-    """The part of the monthly summary for the staged lines, to commit with them; nothing if no summary is kept.
+def summary_entry(wh: Warehouse, lines: str, orders: str) -> list[Entry]:
+    """The part of the monthly summary for a folder of staged lines, to commit with them; nothing if no summary is kept.
 
-    Of the earlier lines, only those of resent orders are looked up, to count no order twice.
+    ``orders`` is the folder of the orders staged with them. Of the earlier lines, only those of resent orders are looked up, to count no order twice.
     """
     if not wh.exists("MonthlySales"):
         return []
-    added, fresh = (conform_to(wh.spark.read.parquet(changes[t]), table_spec(t)) for t in ("OrderLine", "Order"))
+    added, fresh = (conform_to(wh.spark.read.parquet(path), table_spec(t)) for t, path in (("OrderLine", lines), ("Order", orders)))
     resent = materialize(added.select("OrderID").distinct().join(fresh, "OrderID", "left_anti"), "resent")
     orders, counted = fresh, None
     if resent.rows:
@@ -211,14 +237,14 @@ def summary_entry(wh: Warehouse, changes: dict[str, str]) -> list[tuple[str, str
     return [("MonthlySales", "append", wh.stage("MonthlySales", summarize(added, orders, counted)))]
 
 
-def commit_changes(wh: Warehouse, changes: dict[str, str], interrupt_after: str | None = None, run=None, also=None) -> None:
+def commit_changes(wh: Warehouse, changes: dict[str, list[Entry]], interrupt_after: str | None = None, run=None, also=None) -> None:
     """Dimensions (one commit for both), then orders, then lines with the success event and what ``also`` stages."""
-    customers, products, orders, lines = commits_of(changes)
-    wh.commit([customers, products])
+    orders, lines = changes["Order"], changes["OrderLine"]
+    wh.commit(changes["Customer"] + changes["Product"])
     _stop(interrupt_after, "dimensions")
-    wh.commit([orders])
+    wh.commit(orders)
     _stop(interrupt_after, "orders")
-    last = [lines, *summary_entry(wh, changes)]
+    last = lines + summary_entry(wh, lines[0][2], orders[0][2])
     if run is not None and interrupt_after != "lines":
         last.append(run.success_entry())
         last += also(run.run_id) if also is not None else []
@@ -300,5 +326,5 @@ def load_append_only(wh: Warehouse, staging: Staging, as_of: dt.datetime) -> Dat
         ("Order", "append", wh.stage("Order", fresh)),
         ("OrderLine", "append", wh.stage("OrderLine", lines)),
     ]
-    wh.commit(written + summary_entry(wh, {table: path for table, _, path in written}))
+    wh.commit(written + summary_entry(wh, written[3][2], written[2][2]))
     return facts_of(wh)

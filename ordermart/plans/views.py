@@ -25,7 +25,8 @@ def current_rows(wh: Warehouse, table: str) -> str:
     """
     log = f"parquet.`{wh.commit_path}`"
     newest = f"SELECT max(seq) FROM {log} WHERE `table` = '{table}' AND mode = 'replace'"
-    current = f"SELECT path FROM {log} WHERE `table` = '{table}' AND seq >= coalesce(({newest}), 0)"
+    removed = f"SELECT path FROM {log} WHERE `table` = '{table}' AND mode = 'remove'"
+    current = f"SELECT path FROM {log} WHERE `table` = '{table}' AND seq >= coalesce(({newest}), 0) AND path NOT IN ({removed})"
     columns = ", ".join(f"CAST({c.name} AS {c.dtype.simpleString()}) AS {c.name}" for c in table_spec(table).columns)
     own = f"SELECT {columns} FROM parquet.`{wh.root}/{table}` WHERE load IN (SELECT substring_index(path, 'load=', -1) FROM ({current}))"
     outside = [path for path in wh.paths(table) if not path.startswith(f"{wh.root}/")]

@@ -2,7 +2,8 @@
 
 Every table is a list of immutable Parquet folders, each a ``load=...`` partition
 below ``<root>/<table>``.  A *replace* commit makes a
-folder the table's new base; an *append* commit adds a folder to it.  A write
+folder the table's new base; an *append* commit adds a folder to it, and a
+*remove* commit takes one away.  A write
 becomes visible only when its commit row lands in ``<root>/_commits``, so a job
 stopped mid-write leaves nothing half-visible, and plans built before a write
 keep reading the versions they were built on.  This is how dimensions are
@@ -15,10 +16,11 @@ already loaded) without copying it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +70,11 @@ def table_spec(name: str) -> TableSpec:
     raise KeyError(name)
 
 
+def part_of(key: str, n: int) -> Column:
+    """Which of ``n`` parts a row belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+
 def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
     """``df``'s columns of the spec, in spec order and type."""
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
@@ -124,6 +131,8 @@ class Warehouse:
                 continue
             if r.mode == "replace":
                 out = [r.path] if r.path else []
+            elif r.mode == "remove":
+                out.remove(r.path)
             else:
                 out.append(r.path)
         return out
@@ -159,8 +168,37 @@ class Warehouse:
         path = f"{self.root}/{table}/load=l{uuid.uuid4().hex}"
         return materialize(conform_to(df, table_spec(table)), table, path, BLOOM_FILTERS.get(table))
 
+    # -- tables kept in parts by key ---------------------------------------
+    def parts(self, table: str) -> tuple[int, dict[int, str]]:
+        """How many parts the rows are dealt to by the digest of their key, and the folder of each part with rows.
+
+        (0, {}) if the table is not kept in parts.
+        """
+        found = [re.search(r"-(\d+)of(\d+)$", path) for path in self.paths(table)]
+        if not found or not all(found):
+            return 0, {}
+        return int(found[0][2]), {int(x[1]): x.string for x in found}
+
+    def stage_parts(self, table: str, df: DataFrame, n: int) -> tuple[Materialized, dict[int, str]]:
+        """Write ``df`` as one folder for each of ``n`` parts that has rows; returns the rows and the folders."""
+        name, key = f"l{uuid.uuid4().hex}", table_spec(table).names[1]
+        part = part_of(key, n)
+        dealt = conform_to(df, table_spec(table)).withColumn("load", F.concat(F.lit(f"{name}-"), part.cast("string"), F.lit(f"of{n}")))
+        seen = Observation(f"{table}-{name}")
+        dealt = dealt.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(part).alias("parts"))
+        dealt.write.mode("append").partitionBy("load").parquet(f"{self.root}/{table}")
+        folders = {k: f"{self.root}/{table}/load={name}-{k}of{n}" for k in sorted(seen.get["parts"])}
+        rows = self.spark.read.schema(table_spec(table).schema).parquet(*folders.values()) if folders else df.limit(0)
+        return Materialized(rows, int(seen.get["rows"])), folders
+
+    def read_parts(self, table: str, numbers: list[int]) -> DataFrame:
+        """The rows of some parts only."""
+        folders = [path for k, path in self.parts(table)[1].items() if k in numbers]
+        schema = table_spec(table).schema
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def commit(self, entries: list[tuple[str, str, str]], batch: str | None = None) -> None:
-        """Make staged folders visible together: ``(table, "replace" | "append", folder)``.
+        """Make staged folders visible together: ``(table, "replace" | "append" | "remove", folder)``.
 
         ``batch`` names the micro-batch they hold, so that its replay can be told by ``has_batch``.
         """

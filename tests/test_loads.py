@@ -304,3 +304,25 @@ def test_run_from_landing_folder_reads_top_level_edi_files_only(spark, scratch):
         (1, 1, Decimal("49.95")), (1, 2, Decimal("39.98")), (2, 1, Decimal("89.97"))
     ]
     assert spark.sql("SELECT COUNT(*) AS n FROM vDimProduct").first().n == 3
+
+
+def test_one_changed_customer_rewrites_one_part_of_the_dimension(spark):
+    wh = fresh_warehouse(spark)
+    spark.conf.set("ordermart.dimension.partRows", "8")
+    try:
+        rows = [(i, f"B{i}", f"Name {i}", "Paris", "FR", T1, None) for i in range(1, 33)]
+        wh.append("Customer", spark.createDataFrame(rows, schemas.CUSTOMER.schema))
+        publish_views(wh)
+        edi_flow.edi_to_warehouse(wh, messages(spark, ("a.edi", order(number="P1", buyer="NAD+BY+B7::9'", supplier=""))), T1)
+        before = wh.parts("Customer")[1]
+        assert len(before) > 2
+        edi_flow.edi_to_warehouse(wh, messages(spark, ("b.edi", order(number="P2", buyer="NAD+BY+B7::9'", supplier=""))), T2)
+        after = wh.parts("Customer")[1]
+        assert len(set(after.values()) - set(before.values())) == 1 and set(after) == set(before)
+    finally:
+        spark.conf.unset("ordermart.dimension.partRows")
+    got = {r.CustomerCode: (r.CustomerID, r.CustomerName, r.UpdatedAt) for r in wh.read("Customer").collect()}
+    assert got == {f"B{i}": (i, "Buyer B7" if i == 7 else f"Name {i}", T2 if i == 7 else None) for i in range(1, 33)}
+    reader = spark.newSession()
+    open_warehouse(reader, wh.root)
+    assert sorted(r.CustomerID for r in reader.table("vDimCustomer").collect()) == list(range(1, 33))
