@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.operators import checks, conform, dimensions, edi, facts, members, monitoring, reports, summary
+from ordermart.operators import checks, conform, dimensions, edi, facts, history, members, monitoring, reports, stock, summary
 from ordermart.operators.audit import run_audit
 from ordermart.operators.keys import assign_keys
 from ordermart.plans import edi_flow, flat_flow, staging
 from ordermart.plans.landing import open_warehouse
 from ordermart.plans.load import LoadInterrupted, audited, start_monthly_summary
 from ordermart.plans.views import publish_views
-from ordermart.session import utc, work_dir
+from ordermart.session import cut, utc, work_dir
 from ordermart.sources.csv import staging_csv_write
 from ordermart.sources.edi import edi_scan
 from ordermart.sources.tables import read_messages, read_table
@@ -704,3 +704,25 @@ def approx_net_amount_quantiles_job(spark, folder):
     """Approximate p50, p90 and p99 of line net amount per month."""
     return reports.approx_net_amount_quantiles(facts_view(spark, folder))
 
+
+
+def product_abc_classes_job(spark, folder):
+    """Products by their share of net sales, in classes A, B and C."""
+    return stock.product_abc_classes(dw(spark, folder, "Product"), facts_view(spark, folder))
+
+
+def product_demand_forecast_job(spark, folder):
+    """Monthly demand of each product: the last three months against their forecast, and the next three."""
+    return stock.product_demand_forecast(facts_view(spark, folder))
+
+
+def customer_history_job(spark, folder):
+    """Each customer's name, city and country over time, written as a table."""
+    made = history.customer_history(dw(spark, folder, "Customer"), read_table(spark, folder, "customer_upserts"))
+    return cut(made, "customer-history")
+
+
+def orders_with_buyer_as_ordered_job(spark, folder):
+    """Every order with its buyer's attributes as of the order date."""
+    tables = (dw(spark, folder, table) for table in ("Order", "OrderLine", "Customer"))
+    return history.orders_with_buyer_as_ordered(*tables, customer_history_job(spark, folder))
