@@ -12,7 +12,7 @@ from ordermart.llm.ngram_join import link_documents
 from ordermart.llm.packing import pack
 from ordermart.llm.quality_rules import keep_good
 from ordermart.llm.substring_dedup import drop_repeated_substrings
-from ordermart.session import cut, work_dir
+from ordermart.session import cut, work_dir, work_tables
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -75,6 +75,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     path = work_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{path}/{k}")
+        with work_tables(spark):
+            stage(spark, docs, folder).write.parquet(f"{path}/{k}")
         docs = spark.read.parquet(f"{path}/{k}")
     return docs

@@ -226,7 +226,8 @@ def edi_to_warehouse_quarantine(
 
     result = load_incremental(wh, prepare, as_of, interrupt_after=interrupt_after, write_batch=False, also=set_aside)
     expose_views(wh)
-    return QuarantineResult(result.run_id, problems, result.facts)
+    aside = wh.read("Quarantine").where(F.col("RunID") == result.run_id)
+    return QuarantineResult(result.run_id, aside.select(F.col("key").alias("ExternalOrderNo"), "reason", "files"), result.facts)
 
 
 def passing_messages(messages: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from ordermart.operators.joins import rows_matching
 from ordermart.operators.keys import assign_keys
 from ordermart.operators.members import stage_members
 from ordermart.operators.summary import summarize
-from ordermart.session import Materialized, materialize, utc
+from ordermart.session import Materialized, materialize, utc, work_tables
 from ordermart.sources.warehouse import Warehouse, conform_to, part_of, table_spec
 
 Entry = tuple[str, str, str]
@@ -279,11 +279,12 @@ def load_incremental(
     as_of = utc(as_of)
 
     def work(run) -> None:
-        if validate is not None:
-            validate()
-        prepared = staging() if callable(staging) else staging
-        batch = prepared.materialized() if write_batch else prepared
-        commit_changes(wh, plan_incremental(wh, batch, as_of), interrupt_after, run, also)
+        with work_tables(wh.spark):
+            if validate is not None:
+                validate()
+            prepared = staging() if callable(staging) else staging
+            batch = prepared.materialized() if write_batch else prepared
+            commit_changes(wh, plan_incremental(wh, batch, as_of), interrupt_after, run, also)
 
     run_id, _ = audited(wh, as_of, schemas.MESSAGE_LOAD, work)
     return LoadResult(run_id, facts_of(wh))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +48,27 @@ def utc(ts: str | dt.datetime | None) -> dt.datetime:
     return ts
 
 
+_made: ContextVar[list[str] | None] = ContextVar("tables made within work_tables", default=None)
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``materialize`` writes to the checkpoint folder inside this block are deleted when it ends.
+
+    For work whose result is stored elsewhere by then: a committed load, a written stage.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for name in made:
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(conf).delete(path, True)
+
+
 class Materialized:
     """A DataFrame written once below the checkpoint root and read back, with its row count."""
 
@@ -67,7 +91,10 @@ def materialize(df, name: str = "stage", path: str | None = None, options: dict
     from pyspark.sql import functions as F
 
     spark = df.sparkSession
-    path = path or work_dir(spark, f"tables/{name}")
+    if path is None:
+        path = work_dir(spark, f"tables/{name}")
+        if _made.get() is not None:
+            _made.get().append(path)
     obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
     aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in metrics.items()]
     df.observe(obs, *aggs).write.options(**options or {}).parquet(path)

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -22,6 +23,11 @@ def fresh_warehouse(spark):
     return Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0]), new=True)
 
 
+def work_folders(spark):
+    """The tables that jobs have left in the checkpoint folder."""
+    return sorted(os.listdir(f"{spark.conf.get('spark.checkpoint.dir')}/tables")) if os.path.isdir(f"{spark.conf.get('spark.checkpoint.dir')}/tables") else []
+
+
 def fact_rows(df):
     cols = ["OrderID", "OrderDate", "BuyerID", "SupplierID", "OrderLineID", "LineNo", "ProductID", "Quantity", "UnitPrice", "NetAmount"]
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
@@ -73,11 +79,13 @@ def test_parsed_masters_name_members_by_code(spark, samples):
 
 def test_reloading_the_same_batch_adds_nothing_and_keeps_ids(spark, samples):
     wh = fresh_warehouse(spark)
+    tables = work_folders(spark)
     first = fact_rows(edi_flow.edi_to_warehouse(wh, samples, T1).facts)
     second = fact_rows(edi_flow.edi_to_warehouse(wh, samples, T2).facts)
     assert first == second
     assert wh.read("Customer").count() == 4 and wh.read("Product").count() == 3
     assert {r.UpdatedAt for r in wh.read("Customer").collect()} == {T2}
+    assert tables == work_folders(spark)
     assert audit(wh) == [("SUCCESS", "Load complete"), ("SUCCESS", "Load complete")]
 
 
