@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ordermart.llm.components import components
-from ordermart.llm.repeats import bitmap_of, bitmap_place, first_of_groups, in_bitmap, pack, partitions_of
+from ordermart.llm.repeats import first_of_groups, pack, partitions_of
 from ordermart.llm.text import Block, blocks, mix, slices
 from ordermart.session import Materialized, cut, materialize
 
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 2048
+BUCKET_SHINGLES = 1 << 22
 _PLACES = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -41,61 +42,51 @@ def shingle_sets(block: Block, words: int) -> Iterator[tuple[int, np.ndarray, in
 def signature(found: np.ndarray) -> bytes:
     """A bitmap with one bit set for each hashed shingle."""
     bits = np.zeros(SIGNATURE_BITS, np.uint8)
-    bits[(found >> np.uint64(54)).astype(np.int64)] = 1
+    bits[(found % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
 
 
-def may_link(a: Column, b: Column, size_a: Column, size_b: Column, percent: int) -> Column:
-    """False where sizes or bitmaps rule out the similarity: each differing bit is a shingle that only one set has."""
+def most_shared(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For rows of bitmaps of ``n`` shingles together: how many they share at most, as each differing bit is a shingle of one set only."""
+    return (n - np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)) // 2
 
-    def bound(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(len(c), -1) for c in (a, b))
-        total = size_a.to_numpy() + size_b.to_numpy()
-        shared = (total - np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)) // 2
-        return pa.array(100 * shared >= percent * (total - shared))
 
-    banded = (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-    return banded & F.arrow_udf(bound, "boolean")(a, b, size_a, size_b)
+def linked(a: Column, b: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    """The exact test on two packed sorted arrays of shingles, which may leave out those that no other set has."""
 
-
-def linked(a: Column, b: Column, percent: int) -> Column:
-    """The exact test on two packed sorted sets."""
-
-    def test(a: pa.Array, b: pa.Array) -> pa.Array:
+    def test(a: pa.Array, b: pa.Array, total: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(a, b, strict=True):
+        for x, y, size in zip(a, b, total.to_pylist(), strict=True):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             at = np.searchsorted(y, x)
             shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            out.append(100 * shared >= percent * (size - shared))
         return pa.array(out, pa.bool_())
 
-    return F.arrow_udf(test, "boolean")(a, b)
+    return F.arrow_udf(test, "boolean")(a, b, size_a + size_b)
 
 
 def _scan(docs: DataFrame, words: int) -> Materialized:
-    """A row for each document (id, node, size, signature), and rows of shingles that repeat within a batch."""
+    """A row for each document (id, node, size), and rows of shingles that repeat within a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, sets = [(i, None, 0, None) for i in batch.column("id").to_pylist()], {}
+            nodes, sizes, sets = [None] * batch.num_rows, [0] * batch.num_rows, {}
             for block in blocks(batch.column("text")):
                 for i, found, node in shingle_sets(block, words):
-                    rows[i] = (rows[i][0], node, len(found), signature(found))
-                    sets[node] = found
+                    nodes[i], sizes[i], sets[node] = node, len(found), found
+            none = pa.nulls(batch.num_rows, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), none, none], names=names)
             key = np.sort(np.concatenate(list(sets.values()))) if sets else np.zeros(0, np.uint64)
             starts = np.flatnonzero(first_of_groups(key)) if len(key) else np.zeros(0, np.int64)
             n = np.diff(np.append(starts, len(key)))
             often = n > 2
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)] if rows else []
-            if rows:
-                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.binary()), pa.nulls(len(rows), pa.binary())], names=names)
             if often.any():
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())] + [
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [
                     pa.array([key[starts[often]].tobytes()], pa.binary()), pa.array([n[often].astype(np.int64).tobytes()], pa.binary())], names=names)
 
-    names = ["id", "node", "size", "signature", "often", "times"]
-    return materialize(docs.mapInArrow(run, "id long, node long, size long, signature binary, often binary, times binary"), "shingles")
+    names = ["id", "node", "size", "often", "times"]
+    return materialize(docs.mapInArrow(run, "id long, node long, size long, often binary, times binary"), "shingles", shingles=F.coalesce(F.sum("size"), F.lit(0)))
 
 
 def _frequent(scanned: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,84 +111,181 @@ def _frequent(scanned: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return key[order], n[order].astype(np.uint8)
 
 
-def _tiles(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(tile, node): sets that have one of their rarest shingles in common.
+def _dealt(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows of one ``bucket`` side by side in one task, so that a task holds one bucket at a time."""
+    return rows.repartitionById(parts, F.col("bucket") % parts).sortWithinPartitions("bucket")
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Iterator[list[np.ndarray]]:
+    """For each bucket, its packed columns as arrays."""
+    rows = (x for batch in batches for x in batch.to_pylist())
+    for _, group in groupby(rows, key=lambda x: x["bucket"]):
+        group = list(group)
+        yield [np.frombuffer(b"".join(x[name] for x in group), t) for name, t in types.items()]
+
 
-    In any order of all shingles, two sets that are alike enough share one among
-    their first ``size - ceil(percent * size / 100) + 1``. Rare ones come first, so
-    a passage that many documents hold makes no tile of them all. Tiles of the same
-    sets are returned once.
+def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket that occurs, with its entries of each column."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    starts = np.flatnonzero(first_of_groups(bucket))
+    bounds = np.append(starts, len(bucket))
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), *(pack(c[order], bounds) for c in columns.values())], names=["bucket", *columns])
+
+
+def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray], buckets: int) -> DataFrame:
+    """(node, size, n, signature, rarest, shingles) of the sets of which enough shingles occur in other sets too.
+
+    A set with a link has ``percent`` of its shingles in another one, so all others
+    are done with here. ``shingles`` holds the ``n`` shared with any set, sorted: no
+    other can be part of an intersection. Of ``rarest``, every linked set has one
+    among its own, as all sets are put in the same order. A passage that many texts
+    hold comes last in it.
     """
     parts = partitions_of(docs)
     often, times = frequent
-    names = ["part", "keys", "nodes"]
+    entry = {"nodes": np.int64, "sizes": np.uint32, "keys": np.uint64, "ranks": np.uint8}
+    schema = "bucket int, " + ", ".join(f"{c} binary" for c in entry)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys, nodes, sent = [], [], set()
-            for block in blocks(batch.column("text")):
-                for _, found, node in shingle_sets(block, words):
-                    if node in sent:
-                        continue
-                    sent.add(node)
-                    n = len(found) - -(-percent * len(found) // 100) + 1
-                    if len(often):
-                        at = np.minimum(np.searchsorted(often, found), len(often) - 1)
-                        rank = np.where(often[at] == found, times[at], 0)
-                        found = found[np.argsort(rank, kind="stable")]
-                    keys.append(found[:n])
-                    nodes.append(np.full(n, node))
-            if keys:
-                key, node = np.concatenate(keys), np.concatenate(nodes)
-                part = (key % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                bounds = np.searchsorted(part[order], np.arange(parts + 1))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pack((key[order] >> np.uint64(32)).astype(np.uint32), bounds), pack(node[order], bounds)], names=names)
-
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(x["keys"], x["nodes"]) for batch in batches for x in batch.to_pylist()]
-        key, node = (np.frombuffer(b"".join(x[i] for x in got), t) for i, t in ((0, np.uint32), (1, np.int64)))
-        if not len(key):
-            return
-        order = np.argsort(key, kind="stable")
-        starts = np.flatnonzero(first_of_groups(key[order]))
-        several = np.repeat(np.diff(np.append(starts, len(key))) > 1, np.diff(np.append(starts, len(key))))
-        order = order[several]
-        if not len(order):
-            return
-        order = order[np.lexsort((node[order], key[order]))]
-        key, node = key[order], node[order]
-        fresh = first_of_groups(key) | first_of_groups(node)
-        key, node = key[fresh], node[fresh]
-        starts = np.flatnonzero(first_of_groups(key))
-        size = np.diff(np.append(starts, len(key)))
-        tile = mix(np.add.reduceat(mix(node.view(np.uint64)), starts) + size.astype(np.uint64))
-        _, once = np.unique(tile, return_index=True)
-        chosen = np.zeros(len(starts), bool)
-        chosen[once] = True
-        rows = np.repeat(chosen & (size > 1), size)
-        out = pa.table({"tile": np.repeat(tile, size)[rows].view(np.int64), "node": node[rows]})
-        yield from out.to_batches(max_chunksize=1 << 16)
-
-    return docs.mapInArrow(send, "part int, keys binary, nodes binary").repartitionById(parts, "part").mapInArrow(group, "tile long, node long").distinct()
-
-
-def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) for the wanted documents (id, node)."""
-    held = bitmap_of(wanted, "id")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            batch = batch.filter(pa.array(in_bitmap(held, batch.column("at").to_numpy())))
-            ids = batch.column("id").to_pylist()
-            for block in blocks(batch.column("text")):
-                rows = [(ids[i], node, found.tobytes()) for i, found, node in shingle_sets(block, words)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["id", "node", "shingles"])
+            sets = {node: found for block in blocks(batch.column("text")) for _, found, node in shingle_sets(block, words)}
+            if not sets:
+                continue
+            size = np.array([len(s) for s in sets.values()], np.uint32)
+            key, node = np.concatenate(list(sets.values())), np.repeat(np.array(list(sets), np.int64), size)
+            rank = np.zeros(len(key), np.uint8)
+            if len(often):
+                at = np.minimum(np.searchsorted(often, key), len(often) - 1)
+                rank = np.where(often[at] == key, 4 * times[at], 0).astype(np.uint8)
+            # Frequent shingles are known to be shared. They go with their set, so no task gets all sets of one shingle.
+            bucket = np.where(rank > 0, node.view(np.uint64), key) % np.uint64(buckets)
+            yield _packed(bucket, {"nodes": node, "sizes": np.repeat(size, size), "keys": key, "ranks": rank})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, size, key, rank in _by_bucket(batches, entry):
+            order = np.argsort(key, kind="stable")
+            starts = np.flatnonzero(first_of_groups(key[order]))
+            n = np.diff(np.append(starts, len(key)))
+            order = order[np.repeat(n > 1, n) | (rank[order] > 0)]
+            order = order[np.lexsort((node[order], key[order]))]
+            if not len(order):
+                continue
+            order = order[first_of_groups(key[order]) | first_of_groups(node[order])]
+            starts = np.flatnonzero(first_of_groups(key[order]))
+            n = np.diff(np.append(starts, len(order)))
+            known = rank[order]
+            found = np.where(known > 0, known, np.repeat(4 * np.log2(n), n).astype(np.uint8))
+            order, found = order[found > 0], found[found > 0]
+            if len(order):
+                yield _packed(node[order].view(np.uint64) % np.uint64(buckets), {"nodes": node[order], "sizes": size[order], "keys": key[order], "ranks": found})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, size, key, rank in _by_bucket(batches, entry):
+            order = np.lexsort((key, rank, node))
+            order = order[first_of_groups(key[order]) | first_of_groups(node[order])]
+            node, size, key = node[order], size[order].astype(np.int64), key[order]
+            starts = np.flatnonzero(first_of_groups(node))
+            ends = np.append(starts[1:], len(node))
+            enough = 100 * (ends - starts) >= percent * size[starts]
+            least = -(-percent * size[starts] // 100)
+            rows = [(int(node[a]), int(size[a]), b - a, signature(key[a:b]), key[a : b - needed + 1].tobytes(), np.sort(key[a:b]).tobytes())
+                    for a, b, needed in zip(starts[enough].tolist(), ends[enough].tolist(), least[enough].tolist(), strict=True)]
+            for at in range(0, len(rows), 1000):
+                columns = zip(zip(*rows[at : at + 1000], strict=True), [pa.int64()] * 3 + [pa.binary()] * 3, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["node", "size", "n", "signature", "rarest", "shingles"])
+
+    counted = _dealt(docs.mapInArrow(send, schema), parts).mapInArrow(count, schema)
+    return _dealt(counted, parts).mapInArrow(gather, "node long, size long, n long, signature binary, rarest binary, shingles binary")
+
+
+def _bands(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size band of each set, and whether it belongs to the one below too: two sizes close enough for a link share a band."""
+    step = np.log(size) / np.log(100 / percent) if percent < 100 else size.astype(float) * 3
+    return (step // 3).astype(np.int64), step % 3 < 1.001
+
+
+def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int | None) -> DataFrame:
+    """Pairs (a, b) of sets that are not connected yet, lie in one tile and may be similar enough by sizes and bitmaps.
+
+    ``sets`` has a column ``root``, equal for connected sets. A tile is the sets of one
+    size band with one of their rarest shingles in common. With a ``turn``, each set is
+    compared only with one leader of each of its tiles, another in each turn, and paired
+    with the most similar of them. Without one, all pairs are compared and returned.
+    """
+    parts = partitions_of(sets)
+    entry = {"tiles": np.uint64, "counts": np.int64, "nodes": np.int64, "roots": np.int64, "sizes": np.int64, "numbers": np.int64, "signatures": np.uint64}
+    schema = "bucket int, " + ", ".join(f"{c} binary" for c in entry)
 
-    sets = docs.select("id", "text", bitmap_place(F.col("id")).alias("at")).mapInArrow(run, "id long, node long, shingles binary")
-    chosen = wanted.select(F.col("id").alias("chosen"), "node")
-    return sets.join(chosen, "node").where(F.col("id").eqNullSafe(F.col("chosen"))).dropDuplicates(["node"]).select("node", "shingles")
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
+            rare = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("rarest")]
+            row, key = np.repeat(np.arange(len(rare)), [len(x) for x in rare]), np.concatenate(rare)
+            node, root, size, n = (batch.column(c).to_numpy() for c in ("node", "root", "size", "n"))
+            bits = np.frombuffer(b"".join(batch.column("signature").to_pylist()), f"V{SIGNATURE_BITS // 8}")
+            band, below = (x[row] for x in _bands(size, percent))
+            tile = np.concatenate([mix(key + band.view(np.uint64)), mix(key + band.view(np.uint64) - np.uint64(1))[below]])
+            row, bucket = np.concatenate([row, row[below]]), (tile % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((row, bucket))
+            tile, row, bucket = tile[order], row[order], bucket[order]
+            # A set is sent once to each bucket, however many of its tiles lie there.
+            runs = np.flatnonzero(first_of_groups(bucket) | first_of_groups(row))
+            starts = np.flatnonzero(first_of_groups(bucket))
+            by_tile, by_run = np.append(starts, len(bucket)), np.append(np.searchsorted(runs, starts), len(runs))
+            of = row[runs]
+            columns = [np.diff(np.append(runs, len(row))), node[of], root[of], size[of], n[of], bits[of]]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pack(tile, by_tile), *(pack(c, by_run) for c in columns)], names=["bucket", *entry])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, count, node, root, size, n, bits in _by_bucket(batches, entry):
+            bits = bits.reshape(len(node), -1)
+            of = np.repeat(np.arange(len(node)), count)
+            order = np.lexsort((mix(node.view(np.uint64) + np.uint64(turn))[of] if turn else size[of], tile))
+            tile, of = tile[order], of[order]
+            starts = np.flatnonzero(first_of_groups(tile))
+            members = np.diff(np.append(starts, len(tile)))
+            apart = np.repeat(np.minimum.reduceat(root[of], starts) != np.maximum.reduceat(root[of], starts), members)
+            if turn:
+                pairs = [(of[apart], np.repeat(of[starts], members)[apart])]
+            else:
+                pairs = _neighbours(tile[apart], of[apart], size, percent)
+            for x, y in pairs:
+                fits = (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
+                x, y = np.divmod(np.unique(x[fits] * len(node) + y[fits]), len(node))
+                for at in range(0, len(x), 1 << 16):
+                    a, b = x[at : at + (1 << 16)], y[at : at + (1 << 16)]
+                    shared, total = most_shared(bits[a], bits[b], n[a] + n[b]), size[a] + size[b]
+                    a, b, score = (v[100 * shared >= percent * (total - shared)] for v in (node[a], node[b], shared / (total - shared)))
+                    if not turn:
+                        a, b = np.minimum(a, b), np.maximum(a, b)
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(score)], names=["a", "b", "score"])
+
+    found = _dealt(sets.select("node", "root", "size", "n", "signature", "rarest").mapInArrow(send, schema), parts).mapInArrow(compare, "a long, b long, score double")
+    if turn:
+        return found.groupBy("a").agg(F.max(F.struct("score", "b")).alias("best")).select("a", "best.b")
+    return found.select("a", "b").distinct()
+
+
+def _neighbours(tile: np.ndarray, of: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs within tiles sorted by size: each set meets the next ones until they are too large."""
+    at, gap, held, waiting = np.arange(len(tile)), 0, [], 0
+    while len(at):
+        gap += 1
+        at = at[at + gap < len(tile)]
+        at = at[(tile[at] == tile[at + gap]) & (100 * size[of[at]] >= percent * size[of[at + gap]])]
+        x, y = of[at], of[at + gap]
+        held.append((np.minimum(x, y), np.maximum(x, y)))
+        waiting += len(at)
+        if waiting > 1 << 21 or not len(at):
+            yield tuple(np.concatenate(side) for side in zip(*held, strict=True))
+            held, waiting = [], 0
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough by their exact intersection."""
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("shingles").alias(f"set_{x}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(linked(F.col("set_a"), F.col("set_b"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75,
@@ -206,60 +294,29 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Texts link when the Jaccard similarity of their sets of ``words``-word shingles
     is ``percent`` / 100 or more; a component is named by its smallest id. Texts
-    with equal sets are one node. Nodes with a rare shingle in common form a tile,
-    and within a tile a few pivots are compared with all others, until every two
-    nodes are compared or connected: a group of copies needs no pair of each two.
+    with equal sets are one node. Nodes of similar size with a rare shingle in common
+    form a tile. First each node is compared with one other of its tiles, twice, which
+    connects most groups of copies; then all pairs of a tile that are still apart.
     Sizes and bitmaps rule out most pairs before the exact test.
 
     NULL and empty texts have no shingles and link with nothing. A NULL id never
     names a component that has others.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    scanned = _scan(rows, words).df
-    known = scanned.where("often is null").select("id", "node", "size", "signature")
-    tiles = materialize(_tiles(rows, words, percent, _frequent(scanned, most_frequent)), "tiles")
-    roots = None
-    if tiles.rows:
-        nodes = cut(known.join(tiles.df.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-            F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature")), "nodes")
-        roots = _connect(tiles, nodes, lambda wanted: cut(_sets(rows, wanted, words), "sets"), percent)
+    scanned = _scan(rows, words)
+    known = scanned.df.where("often is null").select("id", "node", "size")
+    parts = partitions_of(docs)
+    buckets = parts * -(-max(1, scanned.metrics["shingles"]) // (parts * BUCKET_SHINGLES))
+    sets = materialize(_shared(rows, words, percent, _frequent(scanned.df, most_frequent), buckets), "sets")
+    links = roots = None
+    for turn in (1, 2, None) if sets.rows else ():
+        apart = sets.df.withColumn("root", F.col("node")) if roots is None else sets.df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        found = materialize(_links(_candidates(apart, percent, buckets, turn), sets.df, percent), "links")
+        if found.rows:
+            links = found.df if links is None else links.union(found.df)
+            roots = cut(components(links), "roots")
     named = known.select("id", "size", F.coalesce("node", F.xxhash64("id", F.lit("none"))).alias("node"))
     if roots is not None:
         named = named.join(roots, "node", "left").select("id", "size", F.coalesce("root", "node").alias("node"))
     smallest = named.groupBy("node").agg(F.min("id").alias("component_id"))
     return named.join(smallest, "node").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
-
-
-def _connect(tiles: Materialized, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
-    """(node, root) of the nodes with links. ``sets_of`` fetches the sets of the few nodes that need the exact test."""
-    pivots, roots, done = 4, None, 0
-    left = tiles.df.withColumn("root", F.col("node"))
-    order = Window.partitionBy("tile").orderBy(F.xxhash64("node"))
-    while True:
-        ranked = cut(left.withColumn("rank", F.row_number().over(order)), "ranked")
-        pivot = ranked.where(F.col("rank").between(done + 1, done + pivots)).select("tile", F.col("node").alias("p"), F.col("root").alias("p_root"), F.col("rank").alias("p_rank"))
-        pairs = ranked.join(pivot, "tile").where((F.col("rank") > F.col("p_rank")) & (F.col("root") != F.col("p_root"))).select(
-            F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct()
-        side = lambda x: nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("signature").alias(f"signature_{x}"))
-        likely = pairs.join(side("a"), "a").join(side("b"), "b").where(may_link(
-            F.col("signature_a"), F.col("signature_b"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-        likely = materialize(likely, "likely")
-        if likely.rows:
-            named = likely.df.select(F.col("a").alias("node")).union(likely.df.select("b")).distinct()
-            sets = sets_of(nodes.join(named, "node", "left_semi").select("id", "node"))
-            full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
-            links = materialize(likely.df.join(full("a"), "a").join(full("b"), "b").where(linked(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "links")
-            if links.rows:
-                known = links.df if roots is None else links.df.union(roots.select("node", "root"))
-                roots = cut(components(known), "roots")
-        # What is left: tiles with pivots to come whose nodes are not all connected.
-        done += pivots
-        pivots *= 4
-        now = ranked.drop("root")
-        now = now.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")) if roots is not None else now.withColumn("root", F.col("node"))
-        open_tiles = now.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("rank").alias("size")).where(
-            (F.col("low") != F.col("high")) & (F.col("size") > done + 1))
-        rest = materialize(now.join(open_tiles.select("tile"), "tile", "left_semi").select("tile", "node", "root"), "open")
-        if not rest.rows:
-            return roots
-        left = rest.df

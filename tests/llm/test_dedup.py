@@ -51,7 +51,8 @@ def test_suffix_dedup_removes_exactly_the_repeated_strings(docs, rows):
     assert sorted(want) == sorted((str(r.doc_id), hashlib.sha256(r.kept).hexdigest()) for r in got)
 
 
-def test_ngram_components_match_all_pairs(docs, rows):
+def components_by_all_pairs(rows):
+    """(id, number of shingles, component) for each row, by comparing every two of them."""
     lower = {i: i + 32 for i in range(65, 91)}
 
     def shingles(text):
@@ -69,8 +70,32 @@ def test_ngram_components_match_all_pairs(docs, rows):
     for (doc_id, _), g in zip(sets, group, strict=True):
         if doc_id is not None:
             least[g] = min(doc_id, least.get(g, doc_id))
-    want = sorted(str((d, len(s), least.get(g))) for (d, s), g in zip(sets, group, strict=True))
-    assert sorted(str(tuple(r)) for r in ngram_join.link_documents(docs).collect()) == want
+    return sorted(str((d, len(s), least.get(g))) for (d, s), g in zip(sets, group, strict=True))
+
+
+def test_ngram_components_match_all_pairs(docs, rows):
+    assert sorted(str(tuple(r)) for r in ngram_join.link_documents(docs).collect()) == components_by_all_pairs(rows)
+
+
+def test_ngram_components_of_large_groups_of_edited_copies(spark):
+    rng = random.Random(11)
+    texts = []
+    for edits in (1, 3, 5):
+        words = some_text(rng, 160).split()
+        for _ in range(40):
+            copy = list(words)
+            for _ in range(rng.randint(0, edits)):
+                copy[rng.randrange(len(copy))] = some_text(rng, 1) + "x"
+            texts.append(" ".join(copy))
+    passage = some_text(rng, 100)
+    texts += [some_text(rng, rng.randint(10, 60)) + " " + passage for _ in range(60)]
+    # Of each text a part that has just enough of its shingles, and one that has one too few.
+    for n in (4, 12, 36, 100, 400):
+        words = some_text(rng, n + 4).split()
+        texts += [" ".join(words), " ".join(words[: 3 * n // 4 + 4]), " ".join(words[1 : 3 * n // 4 + 4])]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(str(tuple(r)) for r in ngram_join.link_documents(docs).collect()) == components_by_all_pairs(rows)
 
 
 def test_substring_dedup_keeps_first_occurrences(docs, rows):
