@@ -16,7 +16,7 @@ from ordermart.llm.text import Block, blocks, mix, slices
 from ordermart.session import Materialized, cut, materialize
 
 SIGNATURE_BITS = 2048
-BUCKET_SHINGLES = 1 << 22
+BUCKET_SHINGLES, BUCKET_TILES = 1 << 22, 1 << 19
 _PLACES = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -133,6 +133,17 @@ def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), *(pack(c[order], bounds) for c in columns.values())], names=["bucket", *columns])
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The lower six bytes of each digest: two sets of 1,000 shingles mistake one with a chance of 1 in 280 million."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :6]).view("V6").ravel()
+
+
+def _long(keys: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(keys), 8), np.uint8)
+    out[:, :6] = keys.view(np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray], buckets: int) -> DataFrame:
     """(node, size, n, signature, rarest, shingles) of the sets of which enough shingles occur in other sets too.
 
@@ -144,7 +155,7 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
     """
     parts = partitions_of(docs)
     often, times = frequent
-    entry = {"nodes": np.int64, "sizes": np.uint32, "keys": np.uint64, "ranks": np.uint8}
+    entry = {"nodes": np.int64, "sizes": np.uint32, "keys": np.dtype("V6"), "ranks": np.uint8}
     schema = "bucket int, " + ", ".join(f"{c} binary" for c in entry)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +169,14 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
             if len(often):
                 at = np.minimum(np.searchsorted(often, key), len(often) - 1)
                 rank = np.where(often[at] == key, 4 * times[at], 0).astype(np.uint8)
+            key &= np.uint64((1 << 48) - 1)
             # Frequent shingles are known to be shared. They go with their set, so no task gets all sets of one shingle.
             bucket = np.where(rank > 0, node.view(np.uint64), key) % np.uint64(buckets)
-            yield _packed(bucket, {"nodes": node, "sizes": np.repeat(size, size), "keys": key, "ranks": rank})
+            yield _packed(bucket, {"nodes": node, "sizes": np.repeat(size, size), "keys": _short(key), "ranks": rank})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, size, key, rank in _by_bucket(batches, entry):
+            key = _long(key)
             order = np.argsort(key, kind="stable")
             starts = np.flatnonzero(first_of_groups(key[order]))
             n = np.diff(np.append(starts, len(key)))
@@ -178,10 +191,11 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
             found = np.where(known > 0, known, np.repeat(4 * np.log2(n), n).astype(np.uint8))
             order, found = order[found > 0], found[found > 0]
             if len(order):
-                yield _packed(node[order].view(np.uint64) % np.uint64(buckets), {"nodes": node[order], "sizes": size[order], "keys": key[order], "ranks": found})
+                yield _packed(node[order].view(np.uint64) % np.uint64(buckets), {"nodes": node[order], "sizes": size[order], "keys": _short(key[order]), "ranks": found})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, size, key, rank in _by_bucket(batches, entry):
+            key = _long(key)
             order = np.lexsort((key, rank, node))
             order = order[first_of_groups(key[order]) | first_of_groups(node[order])]
             node, size, key = node[order], size[order].astype(np.int64), key[order]
@@ -205,13 +219,13 @@ def _bands(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return (step // 3).astype(np.int64), step % 3 < 1.001
 
 
-def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int | None) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int) -> DataFrame:
     """Pairs (a, b) of sets that are not connected yet, lie in one tile and may be similar enough by sizes and bitmaps.
 
     ``sets`` has a column ``root``, equal for connected sets. A tile is the sets of one
-    size band with one of their rarest shingles in common. With a ``turn``, each set is
-    compared only with one leader of each of its tiles, another in each turn, and paired
-    with the most similar of them. Without one, all pairs are compared and returned.
+    size band with one of their rarest shingles in common. In a ``turn`` from 1, each set is
+    paired with one other only: of the first sets of its tiles, the most similar. This
+    connects most copies, however large their group. In turn 0 all pairs are compared.
     """
     parts = partitions_of(sets)
     entry = {"tiles": np.uint64, "counts": np.int64, "nodes": np.int64, "roots": np.int64, "sizes": np.int64, "numbers": np.int64, "signatures": np.uint64}
@@ -222,7 +236,6 @@ def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int | None) -
             rare = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("rarest")]
             row, key = np.repeat(np.arange(len(rare)), [len(x) for x in rare]), np.concatenate(rare)
             node, root, size, n = (batch.column(c).to_numpy() for c in ("node", "root", "size", "n"))
-            bits = np.frombuffer(b"".join(batch.column("signature").to_pylist()), f"V{SIGNATURE_BITS // 8}")
             band, below = (x[row] for x in _bands(size, percent))
             tile = np.concatenate([mix(key + band.view(np.uint64)), mix(key + band.view(np.uint64) - np.uint64(1))[below]])
             row, bucket = np.concatenate([row, row[below]]), (tile % np.uint64(buckets)).astype(np.int32)
@@ -233,6 +246,7 @@ def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int | None) -
             starts = np.flatnonzero(first_of_groups(bucket))
             by_tile, by_run = np.append(starts, len(bucket)), np.append(np.searchsorted(runs, starts), len(runs))
             of = row[runs]
+            bits = np.frombuffer(b"".join(batch.column("signature").to_pylist()), f"V{SIGNATURE_BITS // 8}")
             columns = [np.diff(np.append(runs, len(row))), node[of], root[of], size[of], n[of], bits[of]]
             yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pack(tile, by_tile), *(pack(c, by_run) for c in columns)], names=["bucket", *entry])
 
@@ -307,9 +321,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = scanned.df.where("often is null").select("id", "node", "size")
     parts = partitions_of(docs)
     buckets = parts * -(-max(1, scanned.metrics["shingles"]) // (parts * BUCKET_SHINGLES))
-    sets = materialize(_shared(rows, words, percent, _frequent(scanned.df, most_frequent), buckets), "sets")
+    sets = materialize(_shared(rows, words, percent, _frequent(scanned.df, most_frequent), buckets), "sets", rare=F.coalesce(F.sum(F.octet_length("rarest")) / 8, F.lit(0)))
+    # Each bucket gets a set's bitmap once, so few large ones send least.
+    buckets = 1 + int(sets.metrics["rare"]) // BUCKET_TILES
     links = roots = None
-    for turn in (1, 2, None) if sets.rows else ():
+    for turn in (1, 2, 0) if sets.rows else ():
         apart = sets.df.withColumn("root", F.col("node")) if roots is None else sets.df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         found = materialize(_links(_candidates(apart, percent, buckets, turn), sets.df, percent), "links")
         if found.rows:
