@@ -22,6 +22,7 @@ from ordermart.operators.keys import assign_keys
 from ordermart.plans import edi_flow, flat_flow, staging
 from ordermart.plans.landing import open_warehouse
 from ordermart.plans.load import LoadInterrupted, audited, start_monthly_summary
+from ordermart.plans.responses import answer_orders
 from ordermart.plans.views import publish_views
 from ordermart.session import cut, utc, work_dir
 from ordermart.sources.csv import staging_csv_write
@@ -470,6 +471,12 @@ def edi_to_warehouse_append_only_job(spark, folder, as_of=AS_OF):
     return edi_flow.edi_to_warehouse_append_only(wh, edi_flow.passing_messages(read_messages(spark, folder)), utc(as_of))
 
 
+def edi_order_responses_job(spark, folder, as_of=AS_OF):
+    """Quarantining load of the EDI files; the response message to each file: accepted, changed or rejected."""
+    wh = seeded_warehouse(spark, folder)
+    return answer_orders(wh, read_messages(spark, folder), utc(as_of), f"{work_dir(spark, 'responses')}/messages")
+
+
 def bi_views_after_load_job(spark, folder, as_of=AS_OF):
     """The three views joined by a session that opened the warehouse before a quarantining load and took no part in it."""
     wh = seeded_warehouse(spark, folder)

@@ -192,13 +192,14 @@ def order_problems(parsed: DataFrame) -> DataFrame:
 
 
 def edi_to_warehouse_quarantine(
-    wh: Warehouse, messages: DataFrame, as_of: dt.datetime, interrupt_after: str | None = None
+    wh: Warehouse, messages: DataFrame | Materialized, as_of: dt.datetime, interrupt_after: str | None = None
 ) -> QuarantineResult:
     """Set failing orders aside with their reasons and load the rest with placeholder masters.
 
     Rows equal in file and content count once.  Files without an order number
     are skipped.  The set-aside orders enter the quarantine table in the commit
-    that marks the run's success.
+    that marks the run's success.  ``messages`` may also be the result of
+    ``parse_batch`` over the distinct files, for callers that read it again.
     """
     wh.init()
     as_of = utc(as_of)
@@ -206,7 +207,7 @@ def edi_to_warehouse_quarantine(
 
     def prepare() -> Staging:
         nonlocal problems
-        written = parse_batch(distinct_deliveries(messages), strict=False)
+        written = messages if isinstance(messages, Materialized) else parse_batch(distinct_deliveries(messages), strict=False)
         parsed = written.df
         problems = cut(order_problems(parsed), "set-aside")
         aside = problems.select("ExternalOrderNo").distinct()
