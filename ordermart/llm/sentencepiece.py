@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from ordermart.llm.text import kept, mix
 SPACE = "▁"
 _PENALTY = 10.0  # how far a character that only its bytes can spell scores below the lowest piece
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LITERAL, _PADDING = 0x110000, 0x110001  # a U+2581 of the text, and no character at all: neither is in any piece
+_CELLS = 1 << 20  # characters of the words that advance together
 
 
 class Pieces:
@@ -37,6 +40,15 @@ class Pieces:
         self.scores = np.array([model.get_score(int(i)) for i in self.ids], np.float64)
         self.unknown = self.scores.min() - _PENALTY
         self.longest = max(len(self.text[i]) for i in plain)
+        self.neighbours = np.unique(np.array([ord(a) << 21 | ord(b) for i in plain for a, b in pairwise(self.text[i])], np.int64))
+        self._spelled: dict[int, list[int]] = {}
+
+    def spelled(self, point: int) -> list[int]:
+        """The ids of the bytes of a character as it stands in the text."""
+        if point not in self._spelled:
+            letter = {ord(SPACE): " ", _LITERAL: SPACE}.get(point) or chr(point)
+            self._spelled[point] = self.byte_ids[list(letter.encode())].tolist()
+        return self._spelled[point]
 
 
 def _key(piece: str) -> int:
@@ -50,38 +62,35 @@ def pieces(path: str) -> Pieces:
     return kept(f"pieces {path}", lambda: Pieces(path))
 
 
-def best_paths(words: np.ndarray, model: Pieces) -> list[list[int]]:
-    """The ids of the best-scoring split of each row, a word of equal length in code points.
+def best_paths(words: np.ndarray, lengths: np.ndarray, model: Pieces) -> list[list[int]]:
+    """The ids of the best-scoring split of each column: a word of the given length in code points, padded to the longest.
 
     All words advance together: for every end, the digests of the substrings that
     end there are looked up among the sorted keys, and the best start is kept. An
     id of -1 - c stands for the character c that no piece holds.
     """
-    count, length = words.shape
-    best = np.full((length + 1, count), -np.inf)
+    longest, count = words.shape
+    best = np.full((longest + 1, count), -np.inf)
     best[0] = 0
-    came = np.zeros((length + 1, count), np.int32)
-    piece = np.zeros((length + 1, count), np.int64)
-    prefixes: list[np.ndarray] = []  # the running key of the substring from each start that is still short enough
-    for end in range(1, length + 1):
-        letter = words[:, end - 1].astype(np.uint64) + np.uint64(1)
-        prefixes.append(np.zeros(count, np.uint64))
+    came = np.zeros((longest + 1, count), np.int32)
+    piece = np.zeros((longest + 1, count), np.int32)
+    running = np.zeros((longest, count), np.uint64)  # the key of the substring from each start to the current end
+    every = np.arange(count)
+    for end in range(1, longest + 1):
         first = max(0, end - model.longest)
-        for start in range(first, end):
-            prefixes[start] = (prefixes[start] + letter) * _FACTOR
-        keys = mix(np.stack(prefixes[first:end]))
+        keys = running[first:end]
+        keys += words[end - 1].astype(np.uint64) + np.uint64(1)
+        keys *= _FACTOR
+        keys = mix(keys)
         at = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1)
         score = np.where(model.keys[at] == keys, best[first:end] + model.scores[at], -np.inf)
         top = score.argmax(axis=0)
-        every = np.arange(count)
         best[end], came[end], piece[end] = score[top, every], first + top, model.ids[at[top, every]]
         alone = best[end - 1] + model.unknown > best[end]
-        best[end, alone], came[end, alone], piece[end, alone] = best[end - 1, alone] + model.unknown, end - 1, -1 - words[alone, end - 1].astype(np.int64)
-        if first:
-            prefixes[first - 1] = prefixes[0][:0]
+        best[end, alone], came[end, alone], piece[end, alone] = best[end - 1, alone] + model.unknown, end - 1, -1 - words[end - 1, alone]
     # Follow the backpointers of all words at once.
     out: list[list[int]] = [[] for _ in range(count)]
-    at, rows = np.full(count, length), np.arange(count)
+    at, rows = lengths, every
     while len(rows):
         for row, i in zip(rows.tolist(), piece[at, rows].tolist(), strict=True):
             out[row].append(i)
@@ -91,23 +100,40 @@ def best_paths(words: np.ndarray, model: Pieces) -> list[list[int]]:
 
 
 def encode_words(words: list[str], model: Pieces) -> list[list[int]]:
-    """The ids of each word. Characters that no piece holds, and a literal U+2581, become bytes."""
-    by_length: dict[int, list[int]] = {}
-    for i, word in enumerate(words):
-        by_length.setdefault(len(word), []).append(i)
-    out: list[list[int]] = [[]] * len(words)
-    special = {ord(SPACE): " ", 0x110000: SPACE}
-    for length, which in by_length.items():
-        step = max(1, (1 << 21) // length)
-        for at in range(0, len(which), step):
-            some = which[at : at + step]
-            points = np.frombuffer("".join(words[i] for i in some).encode("utf-32-le"), np.uint32).reshape(-1, length).copy()
-            literal = points == ord(SPACE)
-            points[points == 32] = ord(SPACE)
-            points[literal] = 0x110000  # equals no character of a piece
-            for i, ids in zip(some, best_paths(points, model), strict=True):
-                out[i] = ids if min(ids) >= 0 else [int(k) for x in ids for k in ([x] if x >= 0 else model.byte_ids[list(special.get(-1 - x, chr(min(-1 - x, 0x10FFFF))).encode())])]
-    return out
+    """The ids of each word. Characters that no piece holds, and a literal U+2581, become bytes.
+
+    Where two neighbouring characters stand side by side in no piece, every split has
+    a cut. Words are cut there first, which leaves short parts even of a text without
+    spaces. Parts of similar length then advance together.
+    """
+    if not words:
+        return []
+    points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int32)
+    space, literal = points == 32, points == ord(SPACE)
+    points[space], points[literal] = ord(SPACE), _LITERAL
+    pair = points[:-1].astype(np.int64) << 21 | points[1:]
+    cut = np.ones(len(points) + 1, bool)
+    cut[1:-1] = model.neighbours[np.minimum(np.searchsorted(model.neighbours, pair), len(model.neighbours) - 1)] != pair
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    cut[ends] = True
+    bounds = np.flatnonzero(cut)
+    begin, length = bounds[:-1], np.diff(bounds)
+    order = np.argsort(length, kind="stable")
+    by_length = length[order]
+    parts: list[list[int]] = [[]] * len(order)
+    at = 0
+    while at < len(order):
+        # Padding adds at most an eighth.
+        to = int(np.searchsorted(by_length, by_length[at] * 9 // 8, side="right"))
+        to = min(to, at + max(1, _CELLS // int(by_length[to - 1])))
+        some, sizes = order[at:to], by_length[at:to]
+        each = np.arange(sizes[-1])[:, None]
+        letters = np.where(each < sizes, points[np.minimum(begin[some] + each, len(points) - 1)], _PADDING)
+        for i, ids in zip(some.tolist(), best_paths(letters, sizes, model), strict=True):
+            parts[i] = ids if min(ids) >= 0 else [k for x in ids for k in ([x] if x >= 0 else model.spelled(-1 - x))]
+        at = to
+    last = np.searchsorted(bounds, ends).tolist()
+    return [parts[a] if b == a + 1 else list(chain.from_iterable(parts[a:b])) for a, b in zip([0, *last], last, strict=False)]
 
 
 def split_words(text: str) -> list[str]:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -82,6 +83,20 @@ def test_best_paths_match_all_splits():
         assert sum(score[i] for i in found) == best(word.replace(" ", "▁"))
 
 
+def test_words_without_spaces_advance_together():
+    model = sentencepiece.pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    letters = np.random.default_rng(5).integers(0, 60, (2, 1000))
+    # Made-up words: of every length up to 1,000, in Latin letters and in characters of which few are pieces.
+    words = ["".join(chr(base + c) for c in row[:n]) for base, row in zip((0x41, 0x4E00), letters, strict=True) for n in range(1, 1001, 3)]
+    words += ["▁", " ", "a▁b", " 漢字a", "😀"]
+    started = time.perf_counter()
+    together = sentencepiece.encode_words(words, model)
+    assert time.perf_counter() - started < 20
+    for i in [*range(0, len(words), 61), *range(len(words) - 5, len(words))]:
+        assert together[i] == sentencepiece.encode_words([words[i]], model)[0]
+    assert sentencepiece.encode_words([], model) == []
+
+
 def test_ids_are_the_best_path_over_the_whole_text(spark):
     from sentencepiece import SentencePieceProcessor
 
