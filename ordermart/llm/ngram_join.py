@@ -17,6 +17,7 @@ from ordermart.session import Materialized, cut, materialize
 
 SIGNATURE_BITS = 2048
 BUCKET_SHINGLES, BUCKET_TILES = 1 << 22, 1 << 19
+_ENTRY = {"nodes": np.int64, "sizes": np.uint32, "counts": np.uint32, "keys": np.dtype("V6"), "ranks": np.uint8}
 _PLACES = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -124,13 +125,25 @@ def _by_bucket(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Ite
         yield [np.frombuffer(b"".join(x[name] for x in group), t) for name, t in types.items()]
 
 
-def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket that occurs, with its entries of each column."""
+def _packed(bucket: np.ndarray, node: np.ndarray, size: np.ndarray, key: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that occurs, with its shingles; a node and its size stand once for all that follow each other.
+
+    The entries of a node must lie side by side.
+    """
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
+    bucket, node = bucket[order], node[order]
     starts = np.flatnonzero(first_of_groups(bucket))
-    bounds = np.append(starts, len(bucket))
-    return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), *(pack(c[order], bounds) for c in columns.values())], names=["bucket", *columns])
+    runs = np.flatnonzero(first_of_groups(bucket) | first_of_groups(node))
+    by_key, by_run = np.append(starts, len(order)), np.append(np.searchsorted(runs, starts), len(runs))
+    return pa.RecordBatch.from_arrays([
+        pa.array(bucket[starts].astype(np.int32)), pack(node[runs], by_run), pack(size[order[runs]].astype(np.uint32), by_run),
+        pack(np.diff(np.append(runs, len(order))).astype(np.uint32), by_run), pack(_short(key[order]), by_key), pack(rank[order], by_key)], names=["bucket", *_ENTRY])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Node, size, shingle and rank of each entry of ``_packed`` rows, bucket by bucket."""
+    for node, size, count, key, rank in _by_bucket(batches, _ENTRY):
+        yield np.repeat(node, count), np.repeat(size, count), _long(key), rank
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
@@ -155,8 +168,7 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
     """
     parts = partitions_of(docs)
     often, times = frequent
-    entry = {"nodes": np.int64, "sizes": np.uint32, "keys": np.dtype("V6"), "ranks": np.uint8}
-    schema = "bucket int, " + ", ".join(f"{c} binary" for c in entry)
+    schema = "bucket int, " + ", ".join(f"{c} binary" for c in _ENTRY)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -172,11 +184,10 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
             key &= np.uint64((1 << 48) - 1)
             # Frequent shingles are known to be shared. They go with their set, so no task gets all sets of one shingle.
             bucket = np.where(rank > 0, node.view(np.uint64), key) % np.uint64(buckets)
-            yield _packed(bucket, {"nodes": node, "sizes": np.repeat(size, size), "keys": _short(key), "ranks": rank})
+            yield _packed(bucket, node, np.repeat(size, size), key, rank)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, size, key, rank in _by_bucket(batches, entry):
-            key = _long(key)
+        for node, size, key, rank in _unpacked(batches):
             order = np.argsort(key, kind="stable")
             starts = np.flatnonzero(first_of_groups(key[order]))
             n = np.diff(np.append(starts, len(key)))
@@ -191,11 +202,12 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
             found = np.where(known > 0, known, np.repeat(4 * np.log2(n), n).astype(np.uint8))
             order, found = order[found > 0], found[found > 0]
             if len(order):
-                yield _packed(node[order].view(np.uint64) % np.uint64(buckets), {"nodes": node[order], "sizes": size[order], "keys": _short(key[order]), "ranks": found})
+                together = np.argsort(node[order], kind="stable")
+                order, found = order[together], found[together]
+                yield _packed(node[order].view(np.uint64) % np.uint64(buckets), node[order], size[order], key[order], found)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, size, key, rank in _by_bucket(batches, entry):
-            key = _long(key)
+        for node, size, key, rank in _unpacked(batches):
             order = np.lexsort((key, rank, node))
             order = order[first_of_groups(key[order]) | first_of_groups(node[order])]
             node, size, key = node[order], size[order].astype(np.int64), key[order]
