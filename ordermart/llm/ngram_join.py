@@ -58,7 +58,7 @@ def linked(a: Column, b: Column, size_a: Column, size_b: Column, percent: int) -
     def test(a: pa.Array, b: pa.Array, total: pa.Array) -> pa.Array:
         out = []
         for x, y, size in zip(a, b, total.to_pylist(), strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            x, y = (_long(np.frombuffer(side.as_buffer(), np.uint8)) for side in (x, y))
             at = np.searchsorted(y, x)
             shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
             out.append(100 * shared >= percent * (size - shared))
@@ -152,8 +152,9 @@ def _short(keys: np.ndarray) -> np.ndarray:
 
 
 def _long(keys: np.ndarray) -> np.ndarray:
+    keys = keys.view(np.uint8).reshape(-1, 6)
     out = np.zeros((len(keys), 8), np.uint8)
-    out[:, :6] = keys.view(np.uint8).reshape(-1, 6)
+    out[:, :6] = keys
     return out.view(np.uint64).ravel()
 
 
@@ -215,7 +216,7 @@ def _shared(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarra
             ends = np.append(starts[1:], len(node))
             enough = 100 * (ends - starts) >= percent * size[starts]
             least = -(-percent * size[starts] // 100)
-            rows = [(int(node[a]), int(size[a]), b - a, signature(key[a:b]), key[a : b - needed + 1].tobytes(), np.sort(key[a:b]).tobytes())
+            rows = [(int(node[a]), int(size[a]), b - a, signature(key[a:b]), _short(key[a : b - needed + 1]).tobytes(), _short(np.sort(key[a:b])).tobytes())
                     for a, b, needed in zip(starts[enough].tolist(), ends[enough].tolist(), least[enough].tolist(), strict=True)]
             for at in range(0, len(rows), 1000):
                 columns = zip(zip(*rows[at : at + 1000], strict=True), [pa.int64()] * 3 + [pa.binary()] * 3, strict=True)
@@ -245,7 +246,7 @@ def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int) -> DataF
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
-            rare = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("rarest")]
+            rare = [_long(np.frombuffer(x.as_buffer(), np.uint8)) for x in batch.column("rarest")]
             row, key = np.repeat(np.arange(len(rare)), [len(x) for x in rare]), np.concatenate(rare)
             node, root, size, n = (batch.column(c).to_numpy() for c in ("node", "root", "size", "n"))
             band, below = (x[row] for x in _bands(size, percent))
@@ -333,7 +334,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = scanned.df.where("often is null").select("id", "node", "size")
     parts = partitions_of(docs)
     buckets = parts * -(-max(1, scanned.metrics["shingles"]) // (parts * BUCKET_SHINGLES))
-    sets = materialize(_shared(rows, words, percent, _frequent(scanned.df, most_frequent), buckets), "sets", rare=F.coalesce(F.sum(F.octet_length("rarest")) / 8, F.lit(0)))
+    sets = materialize(_shared(rows, words, percent, _frequent(scanned.df, most_frequent), buckets), "sets", rare=F.coalesce(F.sum(F.octet_length("rarest")) / 6, F.lit(0)))
     # Each bucket gets a set's bitmap once, so few large ones send least.
     buckets = 1 + int(sets.metrics["rare"]) // BUCKET_TILES
     links = roots = None
