@@ -232,13 +232,14 @@ def _bands(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return (step // 3).astype(np.int64), step % 3 < 1.001
 
 
-def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, buckets: int, orders: int) -> DataFrame:
     """Pairs (a, b) of sets that are not connected yet, lie in one tile and may be similar enough by sizes and bitmaps.
 
     ``sets`` has a column ``root``, equal for connected sets. A tile is the sets of one
-    size band with one of their rarest shingles in common. In a ``turn`` from 1, each set is
-    paired with one other only: of the first sets of its tiles, the most similar. This
-    connects most copies, however large their group. In turn 0 all pairs are compared.
+    size band with one of their rarest shingles in common. With ``orders``, each set is
+    paired with one other for each of so many random orders: of the first sets of its tiles,
+    the most similar. This connects most copies, however large their group. With 0, all
+    pairs are compared.
     """
     parts = partitions_of(sets)
     entry = {"tiles": np.uint64, "counts": np.int64, "nodes": np.int64, "roots": np.int64, "sizes": np.int64, "numbers": np.int64, "signatures": np.uint64}
@@ -267,30 +268,29 @@ def _candidates(sets: DataFrame, percent: int, buckets: int, turn: int) -> DataF
         for tile, count, node, root, size, n, bits in _by_bucket(batches, entry):
             bits = bits.reshape(len(node), -1)
             of = np.repeat(np.arange(len(node)), count)
-            order = np.lexsort((mix(node.view(np.uint64) + np.uint64(turn))[of] if turn else size[of], tile))
-            tile, of = tile[order], of[order]
-            starts = np.flatnonzero(first_of_groups(tile))
-            members = np.diff(np.append(starts, len(tile)))
-            apart = np.repeat(np.minimum.reduceat(root[of], starts) != np.maximum.reduceat(root[of], starts), members)
-            if turn:
-                pairs = [(of[apart], np.repeat(of[starts], members)[apart])]
-            else:
-                pairs = _neighbours(tile[apart], of[apart], size, percent)
-            for x, y in pairs:
-                fits = (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
-                x, y = np.divmod(np.unique(x[fits] * len(node) + y[fits]), len(node))
-                for at in range(0, len(x), 1 << 16):
-                    a, b = x[at : at + (1 << 16)], y[at : at + (1 << 16)]
-                    shared, total = most_shared(bits[a], bits[b], n[a] + n[b]), size[a] + size[b]
-                    a, b, score = (v[100 * shared >= percent * (total - shared)] for v in (node[a], node[b], shared / (total - shared)))
-                    if not turn:
-                        a, b = np.minimum(a, b), np.maximum(a, b)
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(score)], names=["a", "b", "score"])
-
-    found = _dealt(sets.select("node", "root", "size", "n", "signature", "rarest").mapInArrow(send, schema), parts).mapInArrow(compare, "a long, b long, score double")
-    if turn:
-        return found.groupBy("a").agg(F.max(F.struct("score", "b")).alias("best")).select("a", "best.b")
-    return found.select("a", "b").distinct()
+            for turn in range(1, orders + 1) or (0,):
+                order = np.lexsort((mix(node.view(np.uint64) + np.uint64(turn))[of] if turn else size[of], tile))
+                sorted_tile, member = tile[order], of[order]
+                starts = np.flatnonzero(first_of_groups(sorted_tile))
+                members = np.diff(np.append(starts, len(tile)))
+                apart = np.repeat(np.minimum.reduceat(root[member], starts) != np.maximum.reduceat(root[member], starts), members)
+                if turn:
+                    pairs = [(member[apart], np.repeat(member[starts], members)[apart])]
+                else:
+                    pairs = _neighbours(sorted_tile[apart], member[apart], size, percent)
+                for x, y in pairs:
+                    fits = (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
+                    x, y = np.divmod(np.unique(x[fits] * len(node) + y[fits]), len(node))
+                    for at in range(0, len(x), 1 << 16):
+                        a, b = x[at : at + (1 << 16)], y[at : at + (1 << 16)]
+                        shared, total = most_shared(bits[a], bits[b], n[a] + n[b]), size[a] + size[b]
+                        a, b, score = (v[100 * shared >= percent * (total - shared)] for v in (node[a], node[b], shared / (total - shared)))
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), turn, np.int32)), pa.array(a), pa.array(b), pa.array(score)], names=["turn", "a", "b", "score"])
+
+    found = _dealt(sets.select("node", "root", "size", "n", "signature", "rarest").mapInArrow(send, schema), parts).mapInArrow(compare, "turn int, a long, b long, score double")
+    if orders:
+        found = found.groupBy("a", "turn").agg(F.max(F.struct("score", "b")).alias("best")).select("a", "best.b")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _neighbours(tile: np.ndarray, of: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -322,7 +322,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Texts link when the Jaccard similarity of their sets of ``words``-word shingles
     is ``percent`` / 100 or more; a component is named by its smallest id. Texts
     with equal sets are one node. Nodes of similar size with a rare shingle in common
-    form a tile. First each node is compared with one other of its tiles, twice, which
+    form a tile. First each node is compared with two others of its tiles, which
     connects most groups of copies; then all pairs of a tile that are still apart.
     Sizes and bitmaps rule out most pairs before the exact test.
 
@@ -338,9 +338,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Each bucket gets a set's bitmap once, so few large ones send least.
     buckets = 1 + int(sets.metrics["rare"]) // BUCKET_TILES
     links = roots = None
-    for turn in (1, 2, 0) if sets.rows else ():
+    for orders in (2, 0) if sets.rows else ():
         apart = sets.df.withColumn("root", F.col("node")) if roots is None else sets.df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        found = materialize(_links(_candidates(apart, percent, buckets, turn), sets.df, percent), "links")
+        found = materialize(_links(_candidates(apart, percent, buckets, orders), sets.df, percent), "links")
         if found.rows:
             links = found.df if links is None else links.union(found.df)
             roots = cut(components(links), "roots")
