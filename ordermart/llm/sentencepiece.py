@@ -17,6 +17,7 @@ SPACE = "▁"
 _PENALTY = 10.0  # how far a character that only its bytes can spell scores below the lowest piece
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LITERAL, _PADDING = 0x110000, 0x110001  # a U+2581 of the text, and no character at all: neither is in any piece
+_SHORT = 24  # characters of a word that is not worth cutting
 _CELLS = 1 << 20  # characters of the words that advance together
 
 
@@ -103,8 +104,8 @@ def encode_words(words: list[str], model: Pieces) -> list[list[int]]:
     """The ids of each word. Characters that no piece holds, and a literal U+2581, become bytes.
 
     Where two neighbouring characters stand side by side in no piece, every split has
-    a cut. Words are cut there first, which leaves short parts even of a text without
-    spaces. Parts of similar length then advance together.
+    a cut. Words of more than ``_SHORT`` characters are cut there first, which leaves short
+    parts even of a text without spaces. Parts of similar length then advance together.
     """
     if not words:
         return []
@@ -114,7 +115,9 @@ def encode_words(words: list[str], model: Pieces) -> list[list[int]]:
     pair = points[:-1].astype(np.int64) << 21 | points[1:]
     cut = np.ones(len(points) + 1, bool)
     cut[1:-1] = model.neighbours[np.minimum(np.searchsorted(model.neighbours, pair), len(model.neighbours) - 1)] != pair
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(size)
+    cut[1:] &= np.repeat(size > _SHORT, size)
     cut[ends] = True
     bounds = np.flatnonzero(cut)
     begin, length = bounds[:-1], np.diff(bounds)
