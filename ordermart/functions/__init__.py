@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all are built-in Spark SQL."""
 
 from ordermart.functions.scalar import (
-    WHITESPACE_CLASS,
+    WHITESPACE,
     decimal_or_null,
     edi_date,
     empty_to_null,
@@ -15,7 +15,7 @@ from ordermart.functions.scalar import (
 )
 
 __all__ = [
-    "WHITESPACE_CLASS",
+    "WHITESPACE",
     "decimal_or_null",
     "edi_date",
     "empty_to_null",

@@ -187,6 +187,15 @@ def test_extraction_plan_has_no_python_and_no_shuffle(spark):
     assert "BatchEvalPython" not in plan
 
 
+def test_segments_are_trimmed_of_all_white_space_without_regular_expressions(spark):
+    around = "\t\x1f\x85\xa0\u2003\u3000\r\n"
+    body = order().replace("'", f"{around}'{around}")
+    parsed = edi.parse_messages(one(spark, body))
+    assert [s.segment for s in edi.edi_segments(one(spark, body)).collect()] == [s for s in order().split("'") if s]
+    assert rows(parsed, "ExternalOrderNo", "OrderDate", "BuyerCode") == [("PO9", dt.date(2025, 1, 1), "BY9")]
+    assert "regexp_replace" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_received_at_kept_for_late_arrivals(spark):
     m = messages(spark, ("late.edi", order(date="DTM+137:20241201:102'")), ("ok.edi", order(date="DTM+137:20250105:102'")))
     p = edi.parse_messages(edi_scan(m, "received_at"), ["received_at"])
