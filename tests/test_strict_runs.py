@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.operators.reports import lines_by_code
 from ordermart.plans import edi_flow, flat_flow, staging
@@ -75,6 +76,32 @@ def test_staging_tables_are_replaced_together(spark, wh, texts):
     assert wh.read("stg_Product").count() == 0 and wh.read("stg_OrderHeader").count() == 2
 
 
+def most_tasks(spark, work):
+    """The tasks of the widest stage that ``work`` runs."""
+    context, group = spark.sparkContext, f"tasks of {work}"
+    context.setJobGroup(group, "")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(s.numTasks for s in stages if s)
+
+
+def test_unreadable_values_are_searched_in_all_partitions_at_once(spark, scratch):
+    # Made-up batch: the last of 30 partitions holds a price that cannot be read.
+    text = F.when(F.col("id") == 29, order(lines="LIN+1++A'PRI+AAA:9,99'")).otherwise(ORDERS_1)
+    batch = spark.range(0, 30, 1, 30).select(F.format_string("%d.edi", "id").alias("file"), F.encode(text, "UTF-8").alias("content"))
+
+    def extract():
+        with pytest.raises(ValueError, match="29.edi: segment PRI\\+AAA:9,99"):
+            staging.edi_extract_staging(batch, f"{scratch}/out", f"{scratch}/log", AS_OF)
+
+    assert most_tasks(spark, extract) == 30
+
+
 def test_extraction_writes_four_files_and_logs_its_counts(spark, scratch):
     batch = messages(spark, ("1.edi", ORDERS_1), ("2.edi", ORDERS_2))
     counts = staging.edi_extract_staging(batch, f"{scratch}/out", f"{scratch}/log", AS_OF).collect()
