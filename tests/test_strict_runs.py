@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators.checks import raise_if_any
 from ordermart.operators.reports import lines_by_code
 from ordermart.plans import edi_flow, flat_flow, staging
 from ordermart.session import work_dir
@@ -90,6 +91,13 @@ def most_tasks(spark, work):
     return max(s.numTasks for s in stages if s)
 
 
+def test_problems_are_searched_in_all_partitions_at_once(spark):
+    clean = spark.range(0, 30, 1, 30).where("id < 0")
+    assert most_tasks(spark, lambda: raise_if_any(clean, "Problem")) == 30
+    with pytest.raises(ValueError, match="Problem: {'id': 7}"):
+        raise_if_any(spark.range(0, 30, 1, 30).where("id > 6"), "Problem")
+
+
 def test_unreadable_values_are_searched_in_all_partitions_at_once(spark, scratch):
     # Made-up batch: the last of 30 partitions holds a price that cannot be read.
     text = F.when(F.col("id") == 29, order(lines="LIN+1++A'PRI+AAA:9,99'")).otherwise(ORDERS_1)
