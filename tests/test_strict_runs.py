@@ -110,6 +110,13 @@ def test_unreadable_values_are_searched_in_all_partitions_at_once(spark, scratch
     assert most_tasks(spark, extract) == 30
 
 
+def test_passing_messages_are_parsed_once(spark):
+    batch = messages(spark, ("1.edi", ORDERS_1), ("2.edi", ORDERS_2), ("3.edi", order(date="")))
+    passing = edi_flow.passing_messages(batch)
+    assert sorted(r.file for r in passing.collect()) == ["1.edi", "2.edi"]
+    assert "Generate" not in passing._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_extraction_writes_four_files_and_logs_its_counts(spark, scratch):
     batch = messages(spark, ("1.edi", ORDERS_1), ("2.edi", ORDERS_2))
     counts = staging.edi_extract_staging(batch, f"{scratch}/out", f"{scratch}/log", AS_OF).collect()
