@@ -6,6 +6,7 @@ import pytest
 
 from ordermart import jobs, schemas
 from ordermart.functions import utf16_prefix
+from ordermart.operators import keys as key_ops
 from ordermart.operators.dimensions import (
     append_members,
     merge_customer_names,
@@ -13,10 +14,11 @@ from ordermart.operators.dimensions import (
     upsert_customers,
     upsert_products,
 )
+from ordermart.operators.facts import new_orders
 from ordermart.operators.joins import lookup, rows_matching
 from ordermart.operators.keys import assign_keys
 from ordermart.plans.flat_flow import refresh_dimensions
-from ordermart.session import work_dir
+from ordermart.session import materialize, work_dir
 from ordermart.sources.warehouse import Warehouse
 from pyspark.sql import functions as F
 
@@ -226,3 +228,35 @@ def test_a_key_on_half_of_all_rows_is_spread_over_tasks(spark):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_a_first_load_is_not_compared_with_an_empty_table(spark):
+    wh = Warehouse(spark, work_dir(spark, "first"), new=True)
+    wh.init()
+    resolved = spark.range(3).select(F.concat(F.lit("P"), "id").alias("ExternalOrderNo"))
+    fresh = new_orders(resolved, wh.read("Order"), 10_000_000)
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert fresh.count() == 3
+
+
+def test_rows_written_already_are_ranked_without_writing_them_again(spark, monkeypatch):
+    written = materialize(spark.range(100).select(F.format_string("K%03d", "id").alias("k")).repartition(7), "given")
+    names = []
+    monkeypatch.setattr(key_ops, "materialize", lambda df, name, **more: names.append(name) or materialize(df, name, **more))
+    spark.conf.set("ordermart.keys.smallRows", "10")
+    try:
+        got = {r.k: r.id for r in assign_keys(written, ["k"], "id", 0).collect()}
+    finally:
+        spark.conf.unset("ordermart.keys.smallRows")
+    assert got == {f"K{i:03d}": i + 1 for i in range(100)} and names == ["ranked-keys"]
+
+
+def test_many_rows_find_their_few_keys_in_a_large_table(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).cast("string").alias("SKU"))
+    table = spark.range(50).select(F.col("id").cast("string").alias("SKU"), (F.col("id") * 10).alias("ProductID"))
+    spark.conf.set("ordermart.broadcast.maxRows", "10")
+    try:
+        got = {(r.id, r.ProductID) for r in lookup(rows, table, "SKU", 100).collect()}
+    finally:
+        spark.conf.unset("ordermart.broadcast.maxRows")
+    assert got == {(i, i % 3 * 10) for i in range(100)}
